@@ -50,14 +50,17 @@ def localise(geolocated: DataFrame, utc_col: str, zone_col: str = "timezone") ->
     )
 
 
-def enrich_logs(view: DataFrame, ranges: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def enrich_logs(
+    view: DataFrame, ranges: DataFrame, broadcast: bool | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The enriched event rows (11 columns) from typed later-feed rows.
 
-    ``view`` needs ``ip_address, datetime_iso8601, user_event, user_login``.
-    Rows with an invalid address, no time, no containing range or a range
-    without a time zone are dropped. Repeated input rows stay repeated.
+    ``view`` needs ``ip_address, datetime_iso8601, user_event, user_login``;
+    ``carry`` names further columns passed through after the 11. Rows with
+    an invalid address, no time, no containing range or a range without a
+    time zone are dropped. Repeated input rows stay repeated.
     """
-    events = view.select("ip_address", "datetime_iso8601", "user_event", "user_login").where(
+    events = view.select("ip_address", "datetime_iso8601", "user_event", "user_login", *carry).where(
         F.col("datetime_iso8601").isNotNull()
     )
     usable = ranges.where(F.col("timezone").isNotNull())
@@ -75,6 +78,7 @@ def enrich_logs(view: DataFrame, ranges: DataFrame, broadcast: bool | None = Non
         F.col("game_event_ltz"),
         F.col("dow_name"),
         F.col("tod_name"),
+        *carry,
     )
 
 

@@ -161,18 +161,16 @@ def stale_geolocation_rows(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("country").eqNullSafe(F.col("r_country"))
         & F.col("gamer_ltz_name").eqNullSafe(F.col("r_timezone"))
     )
-    verdicts = hits.groupBy("ip_int", "city", "country", "gamer_ltz_name").agg(
+    place = ("ip_int", "city", "country", "gamer_ltz_name")
+    verdicts = hits.groupBy(*place).agg(
         F.max(same).alias("agrees"),
         F.min_by(F.struct("r_city", "r_timezone"), F.col("start_ip_int")).alias("current"),
     )
-    joined = rows.join(
-        verdicts,
-        [rows[c].eqNullSafe(verdicts[c]) for c in ("ip_int", "city", "country", "gamer_ltz_name")],
-        "left",
-    )
+    verdicts = verdicts.select(*[F.col(c).alias("v_" + c) for c in place], "agrees", "current")
+    joined = rows.join(verdicts, [F.col(c).eqNullSafe(F.col("v_" + c)) for c in place], "left")
     stale = joined.where(F.col("agrees").isNull() | ~F.col("agrees"))
     return stale.select(
-        rows["ip_address"], rows["gamer_name"], rows["game_event_utc"], rows["city"], rows["gamer_ltz_name"],
+        "ip_address", "gamer_name", "game_event_utc", "city", "gamer_ltz_name",
         F.col("current.r_city").alias("current_city"), F.col("current.r_timezone").alias("current_timezone"),
     )
 

@@ -20,6 +20,9 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 # Raw layer: one JSON event document per row.
 RAW_DOCUMENTS = _schema(("raw_log", StringType()))
 
+# Raw layer rebuilt without repeats: each distinct text and its copy count.
+DEDUPED_DOCUMENTS = _schema(("raw_log", StringType()), ("copies", LongType()))
+
 # Typed layer with file lineage.
 TYPED_LINEAGE = _schema(
     ("log_file_name", StringType()),
@@ -55,6 +58,7 @@ EVENT_KEY = ("gamer_name", "game_event_name", "game_event_utc")
 # Record of which landed files a load has seen.
 FILE_LOAD_LOG = _schema(
     ("file_name", StringType()),
+    ("landed_at", TimestampType()),
     ("load_ltz", TimestampType()),
     ("records", LongType()),
     ("parsed", BooleanType()),

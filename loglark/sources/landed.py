@@ -84,7 +84,7 @@ def stage_list(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
 
 def read_stage(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """Whole-file text of every file under ``folder`` matching ``prefix``:
-    ``file_name, modified, body``."""
+    ``file_name, landed_at`` (the file's modification time) and ``body``."""
     root = qualified(spark, folder)
     files = (
         spark.read.format("text")
@@ -93,7 +93,7 @@ def read_stage(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
         .load(_load_path(folder, prefix))
         .select(
             _relative(F.col("_metadata.file_path"), root).alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("body"),
         )
     )

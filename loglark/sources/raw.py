@@ -48,12 +48,13 @@ class RawStore:
 
 
 def _load(files: DataFrame, store: RawStore) -> DataFrame:
-    framed = frame_bodies(files.select("file_name", "body")).persist(StorageLevel.MEMORY_AND_DISK)
+    framed = frame_bodies(files.select("file_name", "landed_at", "body")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         records = explode_records(framed).select(F.col("record").alias("raw_log"))
         store.documents.append(records)
         log = framed.select(
             "file_name",
+            "landed_at",
             load_timestamp().alias("load_ltz"),
             F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
             "parsed",
@@ -64,14 +65,18 @@ def _load(files: DataFrame, store: RawStore) -> DataFrame:
     return store.loaded_files.read().where(~F.col("parsed")).select("file_name")
 
 
-def load_named_files(files: DataFrame, names: Iterable[str], store: RawStore) -> DataFrame:
+def load_named_files(files: DataFrame, names: Iterable[str] | DataFrame, store: RawStore) -> DataFrame:
     """Append the records of the named files; returns unparseable file names.
 
-    A name given twice, or already loaded by an earlier run, is loaded once;
-    names with no file add nothing.
+    ``names`` is a list, or a DataFrame with a ``file_name`` column when there
+    are many (it is then semi-joined, not sent through the driver). A name
+    given twice, or already loaded by an earlier run, is loaded once; names
+    with no file add nothing.
     """
-    wanted = sorted(set(names))
-    chosen = files.where(F.col("file_name").isin(wanted))
+    if isinstance(names, DataFrame):
+        chosen = files.join(names.select("file_name"), "file_name", "left_semi")
+    else:
+        chosen = files.where(F.col("file_name").isin(sorted(set(names))))
     seen = store.loaded_files.read().select("file_name")
     return _load(chosen.join(seen, "file_name", "left_anti"), store)
 

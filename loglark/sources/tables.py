@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglark.schemas import ENRICHED
 from loglark.storage import Table
@@ -42,16 +43,20 @@ def query_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class EnrichedTable(Table):
-    """The enriched table, partitioned by UTC event date.
+    """The enriched table, partitioned by the month of the UTC event time.
 
     The merge key contains the UTC time, so a merge only has to read the
-    target partitions of the dates present in its source.
+    target partitions of the months present in its source. Months rather
+    than days keep the file count low for frequent small appends.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema=ENRICHED, partition_by=("event_date",)):
+    def __init__(self, spark: SparkSession, root: str, schema=ENRICHED, partition_by=("event_month",)):
         super().__init__(spark, root, schema, partition_by)
 
     def with_partitions(self, df: DataFrame) -> DataFrame:
-        from pyspark.sql import functions as F
+        return df.withColumn("event_month", event_month(F.col("game_event_utc")))
 
-        return df.withColumn("event_date", F.to_date("game_event_utc"))
+
+def event_month(utc: Column) -> Column:
+    """First day of the UTC month of an event time (the partition value)."""
+    return F.trunc(F.to_date(utc), "month")

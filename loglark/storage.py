@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -117,3 +117,42 @@ class Table:
         backup = type(self)(self.spark, root, self.schema, self.partition_by)
         backup.replace(self.read())
         return backup
+
+
+_BATCH = re.compile(r"^load_batch=(\d+)$")
+
+
+class BatchTable:
+    """An append-only table stored as numbered load batches.
+
+    Each batch is written once into its own folder (``load_batch=N``) and
+    never changed, so a writer that crashes mid-batch leaves only a folder
+    that readers ignore (see ``TypedStore``), and batch numbers serve as
+    offsets for change tracking.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def batch_ids(self) -> list[int]:
+        ids = []
+        for name in list_names(self.spark, self.root):
+            match = _BATCH.match(name)
+            if match:
+                ids.append(int(match.group(1)))
+        return sorted(ids)
+
+    def write_batch(self, df: DataFrame, batch: int, files: int | None = None) -> None:
+        out = df.select(*self.schema.fieldNames())
+        if files is not None:
+            out = out.coalesce(files)
+        out.write.mode("errorifexists").parquet(f"{self.root}/load_batch={batch}")
+
+    def read(self) -> DataFrame:
+        """All rows with their ``load_batch`` (an empty frame before any write)."""
+        full = StructType([*self.schema.fields, StructField("load_batch", LongType(), True)])
+        if not self.batch_ids():
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.root)

@@ -116,4 +116,22 @@ def unmatched_events(view: DataFrame, ranges: DataFrame, broadcast: bool | None
     ).where(F.col("reason").isNotNull())
 
 
+def repeated_local_times(enriched: DataFrame) -> DataFrame:
+    """Enriched rows whose local wall time occurs twice in their zone.
+
+    When clocks go back, a stretch of local time is repeated; a wall time is
+    in it exactly when another instant a clock shift away (30 minutes to two
+    hours) shows the same wall time in that zone. Skipped local times never
+    appear, since local times come from converting real instants.
+    """
+    utc = F.col("game_event_utc")
+    repeated = F.lit(False)
+    for shift in (-7200, -3600, -1800, 1800, 3600, 7200):
+        twin = to_local_time(utc + F.expr(f"INTERVAL {shift} SECONDS"), F.col("gamer_ltz_name"))
+        repeated = repeated | (twin == F.col("game_event_ltz"))
+    return enriched.where(repeated).select(
+        "gamer_name", "game_event_utc", "gamer_ltz_name", "game_event_ltz", F.lit(True).alias("ambiguous")
+    )
+
+
 ENRICHED_COLUMNS = tuple(ENRICHED.fieldNames())

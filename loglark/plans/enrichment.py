@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.functions.localtime import render_in_zones as _render
-from loglark.functions.localtime import to_local_time
 from loglark.functions.network import ipv4_to_int
-from loglark.operators.enrich import geolocate, normalize_addresses, unmatched_events as _unmatched
+from loglark.operators.enrich import geolocate, normalize_addresses, repeated_local_times
+from loglark.operators.enrich import unmatched_events as _unmatched
 from loglark.operators.range_join import range_join
 from loglark.operators.views import raw_logs_view
 from loglark.plans.common import enriched_events, start
@@ -124,22 +124,8 @@ def unmatched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrichment_daylight_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows whose local time falls in an hour that occurs twice on
-    that date in their zone (clocks going back).
-
-    A local wall time is repeated exactly when another instant a clock shift
-    away (30 minutes to two hours) shows the same wall time in that zone.
-    Skipped local hours cannot appear: local times come from converting real
-    instants.
-    """
-    rows = enriched_events(spark, folder)
-    utc = F.col("game_event_utc")
-    repeated = F.lit(False)
-    for shift in (-7200, -3600, -1800, 1800, 3600, 7200):
-        twin = to_local_time(utc + F.expr(f"INTERVAL {shift} SECONDS"), F.col("gamer_ltz_name"))
-        repeated = repeated | (twin == F.col("game_event_ltz"))
-    return rows.where(repeated).select(
-        "gamer_name", "game_event_utc", "gamer_ltz_name", "game_event_ltz", F.lit(True).alias("ambiguous")
-    )
+    that date in their zone (clocks going back)."""
+    return repeated_local_times(enriched_events(spark, folder))
 
 
 def stale_geolocation_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,8 +80,9 @@ class Table:
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(self._version_path(version))
-        if where is not None:
+        df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        # An emptied partitioned version has no partition folders to filter on.
+        if where is not None and all(c in df.columns for c in self.partition_by):
             df = df.where(where)
         return df.select(*self.schema.fieldNames())
 

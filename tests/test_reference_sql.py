@@ -1,0 +1,75 @@
+"""Each query compared with the SQL that states its result, run in DuckDB."""
+
+import collections
+import datetime as dt
+import os
+
+import duckdb
+import pytest
+
+from loglark.plans import common, curated, documents, enrichment, monitoring, tables
+
+TABLES = ["game_logs", "log_files", "ip_ranges", "logs_enhanced_base", "task_history", "query_history"]
+
+CASES = [
+    ("raw_logs_view", documents.raw_logs_view, common.RAW_LOGS_VIEW_SQL),
+    ("build_logs_enhanced", enrichment.build_logs_enhanced, common.ENRICHED_EVENTS_SQL),
+    ("merge_logs_enhanced", tables.merge_logs_enhanced, tables.MERGE_LOGS_ENHANCED_SQL),
+    ("new_event_rows", tables.new_event_rows, tables.NEW_EVENT_ROWS_SQL),
+    ("delete_gamer_rows", tables.delete_gamer_rows, tables.DELETE_GAMER_ROWS_SQL),
+    ("backup_logs_enhanced", tables.backup_logs_enhanced, tables.BACKUP_LOGS_ENHANCED_SQL),
+    ("first_feed_view", documents.first_feed_view, documents.FIRST_FEED_VIEW_SQL),
+    ("view_hidden_count", documents.view_hidden_count, documents.VIEW_HIDDEN_COUNT_SQL),
+    ("parsed_time_count", documents.parsed_time_count, documents.PARSED_TIME_COUNT_SQL),
+    ("gamer_search", documents.gamer_search, documents.GAMER_SEARCH_SQL),
+    ("document_search", documents.document_search, documents.DOCUMENT_SEARCH_SQL),
+    ("dedupe_raw_documents", documents.dedupe_raw_documents, documents.DEDUPE_RAW_DOCUMENTS_SQL),
+    ("session_lengths", curated.session_lengths, curated.SESSION_LENGTHS_SQL),
+    ("session_length_buckets", curated.session_length_buckets, curated.SESSION_LENGTH_BUCKETS_SQL),
+    ("gamer_country_moves", curated.gamer_country_moves, curated.GAMER_COUNTRY_MOVES_SQL),
+    ("run_history_check", monitoring.run_history_check, monitoring.RUN_HISTORY_CHECK_SQL),
+    ("task_run_summary", monitoring.task_run_summary, monitoring.TASK_RUN_SUMMARY_SQL),
+    ("task_failure_streaks", monitoring.task_failure_streaks, monitoring.TASK_FAILURE_STREAKS_SQL),
+    ("query_log_search", monitoring.query_log_search, monitoring.QUERY_LOG_SEARCH_SQL),
+]
+
+
+def _value(v):
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    return v
+
+
+def _bag(rows):
+    return collections.Counter(tuple(_value(x) for x in row) for row in rows)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    # "odd" is a small copy of the tables with nulls and repeated rows and keys.
+    return os.path.join(data_dir, request.param)
+
+
+@pytest.fixture(scope="module")
+def duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, folder, duck, name, query, sql):
+    got = query(spark, folder)
+    expected = duck.sql(sql)
+    assert got.columns == expected.columns
+    assert _bag(got.collect()) == _bag(expected.fetchall())
+
+
+def test_saturday_evening_count(spark, folder, duck):
+    got = enrichment.saturday_evening_count(spark, folder).first().events
+    sql = f"SELECT count(*) FROM ({common.ENRICHED_EVENTS_SQL}) WHERE dow_name = 'Sat' AND tod_name = 'Early evening'"
+    assert got == duck.sql(sql).fetchall()[0][0]

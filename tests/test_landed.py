@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from loglark.sources.landed import file_records, frame_bodies
 
+# Made-up event records for the test.
 ONE = '{"ip_address": "1.2.3.4", "user_login": "a", "user_event": "login", "datetime_iso8601": "2025-01-01 00:00:00.000"}'
 TWO = '{"user_login":"b","user_event":"logout","datetime_iso8601":"2025-01-01 00:01:00.000","ip_address":null}'
 

@@ -35,6 +35,9 @@ TIME_OF_DAY = (
     (23, "Late evening"),
 )
 
+# English weekday abbreviations, Monday first (the order of ``weekday``).
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
 # Labels in the order they occur through the day, each once.
 TIME_OF_DAY_ORDER = tuple(dict.fromkeys(label for _, label in TIME_OF_DAY))
 
@@ -47,8 +50,10 @@ def to_local_time(utc: Column | str, zone: Column | str) -> Column:
 
 
 def day_name(ts: Column | str) -> Column:
-    """English three-letter weekday, 'Mon' to 'Sun'."""
-    return F.dayname(ts)
+    """English three-letter weekday, 'Mon' to 'Sun' (a literal-array index,
+    cheaper per row than formatting the date)."""
+    names = F.array(*[F.lit(name) for name in WEEKDAYS])
+    return F.element_at(names, F.weekday(ts) + 1)
 
 
 def time_of_day(hour: Column) -> Column:

@@ -72,4 +72,10 @@ def range_join(
 
     condition = condition & keyed[point].between(right[lo], right[hi])
     joined = keyed.join(right, condition, "inner")
-    return joined.select(*[keyed[c] for c in points.columns], *[right[c] for c in ranges.columns])
+    flat = joined.select(*[keyed[c] for c in points.columns], *[right[c] for c in ranges.columns])
+    # The optimizer would move later filters that use columns of both sides
+    # (for example a weekday computed from the event time and the range's
+    # zone) into the join condition, where they run for every candidate
+    # range of a block before the cheap bound check. Passing the matched
+    # rows through a one-row generator keeps such filters after the join.
+    return flat.select(F.inline(F.array(F.struct(*[F.col(c) for c in flat.columns]))))

@@ -77,3 +77,51 @@ FROM (
   WHERE v.datetime_iso8601 IS NOT NULL AND r.timezone IS NOT NULL
 ) AS e
 """
+
+# Landed files framed into records: a body starting with '[' is one JSON
+# array; otherwise each non-blank line is one object. Unparseable bodies
+# yield nothing.
+LANDED_FILES_SQL = r"""
+SELECT file_name, landed_at, body, is_array, lines,
+       CASE WHEN is_array THEN json_valid(body)
+            ELSE coalesce(list_bool_and(list_transform(lines, lambda x: json_valid(x) AND json_type(x) = 'OBJECT')),
+                          true) END AS parsed
+FROM (SELECT file_name, landed_at, body, regexp_matches(body, '^\s*\[') AS is_array,
+             list_filter(string_split_regex(body, '\r?\n'), lambda x: regexp_matches(x, '\S')) AS lines
+      FROM log_files) AS f
+"""
+
+LANDED_RECORDS_SQL = f"""
+SELECT p.file_name, p.landed_at, CAST(t.position AS BIGINT) AS position, CAST(t.record AS VARCHAR) AS record
+FROM ({LANDED_FILES_SQL}) AS p, unnest(json_extract(p.body, '$[*]')) WITH ORDINALITY AS t(record, position)
+WHERE p.is_array AND p.parsed
+UNION ALL
+SELECT p.file_name, p.landed_at, CAST(t.position AS BIGINT) AS position, trim(t.line) AS record
+FROM ({LANDED_FILES_SQL}) AS p, unnest(p.lines) WITH ORDINALITY AS t(line, position)
+WHERE NOT p.is_array AND p.parsed
+"""
+
+EVENT_TIME_SQL = r"""
+CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?')
+     THEN TRY_CAST(substr({t}, 1, 10) || ' ' || substr({t}, 12, 15) AS TIMESTAMP) END
+"""
+
+# Typed lineage rows of all landed files, without the load time.
+TYPED_RECORDS_SQL = f"""
+SELECT file_name AS log_file_name, position AS log_file_row_id,
+       {EVENT_TIME_SQL.format(t="json_extract_string(record, '$.datetime_iso8601')")} AS datetime_iso8601,
+       json_extract_string(record, '$.user_event') AS user_event,
+       json_extract_string(record, '$.user_login') AS user_login,
+       json_extract_string(record, '$.ip_address') AS ip_address
+FROM ({LANDED_RECORDS_SQL}) AS r
+WHERE coalesce(length(json_extract_string(record, '$.user_event')), 0) <= 25
+  AND coalesce(length(json_extract_string(record, '$.user_login')), 0) <= 200
+  AND coalesce(length(json_extract_string(record, '$.ip_address')), 0) <= 200
+"""
+
+# Every document of the raw table and of the landed files.
+ALL_FEED_DOCUMENTS_SQL = f"""
+SELECT 'raw' AS source, CAST(NULL AS VARCHAR) AS file_name, raw_log FROM game_logs
+UNION ALL
+SELECT 'file' AS source, file_name, record AS raw_log FROM ({LANDED_RECORDS_SQL}) AS r
+"""

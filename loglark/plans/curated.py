@@ -91,3 +91,20 @@ SELECT gamer_name, game_event_utc AS from_utc, next_utc AS to_utc, country AS fr
        next_country AS to_country, CAST(date_sub('hour', game_event_utc, next_utc) AS BIGINT) AS hours_between
 FROM n WHERE next_country IS NOT NULL AND next_country <> country
 """
+
+GAMER_ACTIVITY_SUMMARY_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({ENRICHED_EVENTS_SQL}) AS x WHERE gamer_name IS NOT NULL),
+s AS (SELECT gamer_name, count(*) AS sessions FROM ({SESSION_LENGTHS_SQL}) AS y GROUP BY 1),
+t AS (SELECT gamer_name, tod_name, count(*) AS n FROM e GROUP BY 1, 2),
+top AS (
+  SELECT gamer_name,
+         first(tod_name ORDER BY n DESC, list_position(['Late at night', 'Toward morning', 'Early morning',
+               'Mid-morning', 'Late morning', 'Early afternoon', 'Mid-afternoon', 'Late afternoon',
+               'Early evening', 'Late evening'], tod_name)) AS top_tod
+  FROM t GROUP BY 1)
+SELECT e.gamer_name, count(*) AS events, min(game_event_utc) AS first_utc, max(game_event_utc) AS last_utc,
+       count(DISTINCT country) AS countries, coalesce(any_value(s.sessions), 0) AS sessions,
+       any_value(top.top_tod) AS top_tod
+FROM e LEFT JOIN s ON e.gamer_name = s.gamer_name LEFT JOIN top ON e.gamer_name = top.gamer_name
+GROUP BY e.gamer_name
+"""

@@ -14,7 +14,7 @@ from loglark.operators.views import (
     search_documents,
     search_gamers,
 )
-from loglark.plans.common import RAW_DOCUMENT_FIELDS_SQL, RAW_LOGS_VIEW_SQL, start
+from loglark.plans.common import IPV4_TO_INT_SQL, RAW_DOCUMENT_FIELDS_SQL, RAW_LOGS_VIEW_SQL, start
 from loglark.session import configure
 from loglark.sources import tables
 from loglark.schemas import DEDUPED_DOCUMENTS
@@ -134,3 +134,17 @@ FIRST_FEED_VIEW_SQL = f"""
 SELECT agent, datetime_iso8601, user_event, user_login, raw_log
 FROM ({RAW_DOCUMENT_FIELDS_SQL}) AS d WHERE agent IS NOT NULL
 """
+
+ADDRESS_QUALITY_REPORT_SQL = f"""
+WITH d AS (
+  SELECT json_extract_string(raw_log, '$.ip_address') AS ip, json_exists(raw_log, '$.ip_address') AS has_key,
+         {IPV4_TO_INT_SQL.format(ip="json_extract_string(raw_log, '$.ip_address')")} AS ip_int
+  FROM game_logs),
+c AS (
+  SELECT CASE WHEN NOT has_key THEN 'missing' WHEN ip IS NULL THEN 'null' WHEN ip = '' THEN 'empty'
+              WHEN contains(ip, ':') THEN 'ipv6' WHEN ip_int IS NULL THEN 'malformed'
+              WHEN NOT EXISTS (SELECT 1 FROM ip_ranges AS r WHERE d.ip_int BETWEEN r.start_ip_int AND r.end_ip_int)
+              THEN 'unmatched' ELSE 'matched' END AS category
+  FROM d)
+SELECT category, count(*) AS docs, count(*) / sum(count(*)) OVER () AS share FROM c GROUP BY category
+"""

@@ -15,7 +15,13 @@ from loglark.operators.enrich import geolocate, normalize_addresses, repeated_lo
 from loglark.operators.enrich import unmatched_events as _unmatched
 from loglark.operators.range_join import range_join
 from loglark.operators.views import raw_logs_view
-from loglark.plans.common import enriched_events, start
+from loglark.plans.common import (
+    ENRICHED_EVENTS_SQL,
+    IPV4_TO_INT_SQL,
+    RAW_LOGS_VIEW_SQL,
+    enriched_events,
+    start,
+)
 from loglark.session import configure
 from loglark.sources import tables
 from loglark.sources.tables import EnrichedTable
@@ -208,3 +214,87 @@ __all__ = [
     "stale_geolocation_rows",
     "unmatched_events",
 ]
+
+
+_VIEW_WITH_INT_SQL = f"SELECT *, {IPV4_TO_INT_SQL.format(ip='ip_address')} AS ip_int FROM ({RAW_LOGS_VIEW_SQL}) AS w"
+
+SATURDAY_EVENING_COUNT_SQL = f"""
+SELECT count(*) AS events FROM ({ENRICHED_EVENTS_SQL}) AS e
+WHERE dow_name = 'Sat' AND tod_name = 'Early evening'
+"""
+
+EVENTS_BY_WEEKDAY_TOD_SQL = f"""
+SELECT dow_name, tod_name, count(*) AS events, count(DISTINCT gamer_name) AS gamers
+FROM ({ENRICHED_EVENTS_SQL}) AS e GROUP BY 1, 2
+"""
+
+DAILY_EVENTS_BY_COUNTRY_SQL = f"""
+SELECT CAST(game_event_ltz AS DATE) AS local_date, country, count(*) AS events,
+       count(DISTINCT gamer_name) AS gamers
+FROM ({ENRICHED_EVENTS_SQL}) AS e GROUP BY 1, 2
+"""
+
+NORMALIZE_ADDRESSES_SQL = f"""
+SELECT ip_address, user_login, datetime_iso8601, ip_int, ip_int // 65536 AS ip_block FROM ({_VIEW_WITH_INT_SQL}) AS v
+"""
+
+GEOLOCATE_EVENTS_SQL = f"""
+SELECT v.ip_address, v.ip_int, v.user_login, v.user_event, v.datetime_iso8601,
+       r.start_ip_int, r.city, r.region, r.country, r.timezone
+FROM ({_VIEW_WITH_INT_SQL}) AS v JOIN ip_ranges AS r ON v.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
+"""
+
+ADDRESS_LOOKUP_SQL = f"""
+SELECT start_ip_int, end_ip_int, city, region, country, timezone FROM ip_ranges
+WHERE ({IPV4_TO_INT_SQL.format(ip="'150.108.170.1'")}) BETWEEN start_ip_int AND end_ip_int
+"""
+
+RENDER_IN_ZONES_SQL = f"""
+SELECT v.user_login, v.datetime_iso8601 AS event_utc, z.zone,
+       timezone(z.zone, timezone('UTC', v.datetime_iso8601)) AS local_time,
+       strftime(timezone(z.zone, timezone('UTC', v.datetime_iso8601)), '%a') AS local_dow
+FROM ({RAW_LOGS_VIEW_SQL}) AS v,
+     (VALUES ('UTC'), ('Africa/Nairobi'), ('Pacific/Funafuti'), ('Asia/Ho_Chi_Minh')) AS z(zone)
+WHERE v.datetime_iso8601 IS NOT NULL
+"""
+
+UNMATCHED_EVENTS_SQL = f"""
+WITH v AS ({_VIEW_WITH_INT_SQL}),
+cov AS (
+  SELECT a.ip_int, bool_or(r.timezone IS NOT NULL) AS has_zone
+  FROM (SELECT DISTINCT ip_int FROM v WHERE ip_int IS NOT NULL) AS a
+  JOIN ip_ranges AS r ON a.ip_int BETWEEN r.start_ip_int AND r.end_ip_int GROUP BY a.ip_int)
+SELECT * FROM (
+  SELECT v.ip_address, v.ip_int, v.user_login, v.user_event, v.datetime_iso8601,
+         CASE WHEN v.ip_int IS NULL THEN 'bad_address' WHEN v.datetime_iso8601 IS NULL THEN 'bad_time'
+              WHEN cov.has_zone IS NULL THEN 'no_range' WHEN NOT cov.has_zone THEN 'no_zone' END AS reason
+  FROM v LEFT JOIN cov ON v.ip_int = cov.ip_int) AS x
+WHERE reason IS NOT NULL
+"""
+
+STALE_GEOLOCATION_ROWS_SQL = f"""
+WITH b AS (SELECT *, {IPV4_TO_INT_SQL.format(ip='ip_address')} AS ip_int FROM logs_enhanced_base)
+SELECT ip_address, gamer_name, game_event_utc, city, gamer_ltz_name, current_city, current_timezone FROM (
+  SELECT b.*,
+         (SELECT bool_or(r.city IS NOT DISTINCT FROM b.city AND r.country IS NOT DISTINCT FROM b.country
+                         AND r.timezone IS NOT DISTINCT FROM b.gamer_ltz_name)
+          FROM ip_ranges AS r WHERE b.ip_int BETWEEN r.start_ip_int AND r.end_ip_int) AS agrees,
+         (SELECT r.city FROM ip_ranges AS r WHERE b.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
+          ORDER BY r.start_ip_int LIMIT 1) AS current_city,
+         (SELECT r.timezone FROM ip_ranges AS r WHERE b.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
+          ORDER BY r.start_ip_int LIMIT 1) AS current_timezone
+  FROM b WHERE b.ip_int IS NOT NULL) AS x
+WHERE agrees IS NULL OR NOT agrees
+"""
+
+OVERLAPPING_RANGES_SQL = """
+SELECT a.start_ip_int AS a_start, a.end_ip_int AS a_end, b.start_ip_int AS b_start, b.end_ip_int AS b_end,
+       least(a.end_ip_int, b.end_ip_int) - b.start_ip_int + 1 AS shared
+FROM ip_ranges AS a JOIN ip_ranges AS b ON a.start_ip_int < b.start_ip_int AND b.start_ip_int <= a.end_ip_int
+"""
+
+RANGE_BLOCK_SPAN_SQL = """
+SELECT start_ip_int, end_ip_int, join_key, end_ip_int // 65536 - start_ip_int // 65536 + 1 AS blocks,
+       coalesce(join_key = start_ip_int // 65536, false) AS key_matches
+FROM ip_ranges WHERE end_ip_int // 65536 > start_ip_int // 65536
+"""

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from loglark.operators.enrich import enrich_logs
 from loglark.operators.merge import merge_insert_only
 from loglark.operators.views import document_fields, raw_logs_view
-from loglark.plans.common import start
+from loglark.plans.common import (
+    ALL_FEED_DOCUMENTS_SQL,
+    EVENT_TIME_SQL,
+    LANDED_RECORDS_SQL,
+    TYPED_RECORDS_SQL,
+    start,
+)
 from loglark.schemas import EVENT_KEY
 from loglark.session import configure
 from loglark.sources import tables
@@ -182,3 +188,52 @@ def reconcile_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
             ok = True
         rows.append((layer, counts[layer], previous, ok))
     return spark.createDataFrame(rows, "layer string, rows bigint, expected_max bigint, ok boolean")
+
+
+STAGE_SCAN_JSON_SQL = f"SELECT file_name, position, record FROM ({LANDED_RECORDS_SQL}) AS r"
+
+LOAD_NAMED_FILES_SQL = f"SELECT record AS raw_log FROM ({LANDED_RECORDS_SQL}) AS r"
+
+LOAD_NEW_FILES_SQL = LOAD_NAMED_FILES_SQL
+
+CONFORM_SCHEMA_SQL = f"""
+SELECT file_name, position, problem IS NULL AS ok, problem FROM (
+  SELECT file_name, position,
+         CASE WHEN time_text IS NOT NULL AND ({EVENT_TIME_SQL.format(t="time_text")}) IS NULL THEN 'bad_time'
+              WHEN length(user_event) > 25 THEN 'event_too_long'
+              WHEN length(user_login) > 200 THEN 'login_too_long'
+              WHEN length(ip_address) > 200 THEN 'address_too_long' END AS problem
+  FROM (SELECT file_name, position, json_extract_string(record, '$.datetime_iso8601') AS time_text,
+               json_extract_string(record, '$.user_event') AS user_event,
+               json_extract_string(record, '$.user_login') AS user_login,
+               json_extract_string(record, '$.ip_address') AS ip_address
+        FROM ({LANDED_RECORDS_SQL}) AS r) AS x) AS y
+"""
+
+_ALL_FIELDS_SQL = f"""
+SELECT source, raw_log,
+       json_extract_string(raw_log, '$.user_login') AS user_login,
+       json_extract_string(raw_log, '$.user_event') AS user_event,
+       {EVENT_TIME_SQL.format(t="json_extract_string(raw_log, '$.datetime_iso8601')")} AS datetime_iso8601
+FROM ({ALL_FEED_DOCUMENTS_SQL}) AS a
+"""
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT user_login, user_event, datetime_iso8601, count(*) AS copies,
+       count(DISTINCT raw_log) AS distinct_texts, count(DISTINCT source) AS sources
+FROM ({_ALL_FIELDS_SQL}) AS f
+WHERE user_login IS NOT NULL AND user_event IS NOT NULL AND datetime_iso8601 IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT file_name, landed_at, count(*) AS records, min(t) AS oldest_event, max(t) AS newest_event,
+       date_sub('second', timezone('UTC', max(t)), landed_at) AS lag_seconds,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(timezone('UTC', t)) > 86400000000) AS late_records
+FROM (SELECT file_name, landed_at,
+             {EVENT_TIME_SQL.format(t="json_extract_string(record, '$.datetime_iso8601')")} AS t
+      FROM ({LANDED_RECORDS_SQL}) AS r) AS x
+GROUP BY file_name, landed_at HAVING max(t) IS NOT NULL
+"""
+
+TYPED_LINEAGE_LOAD_SQL = TYPED_RECORDS_SQL

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglark.operators.views import document_fields
+from loglark.plans.common import RAW_DOCUMENT_FIELDS_SQL
 from loglark.session import configure
 from loglark.sources import tables
 
@@ -31,7 +32,7 @@ def task_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily runs, outcomes and mean run time per (upper-cased) task."""
     configure(spark)
     runs = tables.task_history(spark, folder)
-    seconds = F.unix_micros("completed_time") - F.unix_micros("query_start_time")
+    micros = F.unix_micros("completed_time") - F.unix_micros("query_start_time")
     return (
         runs.withColumn("task_name", F.upper("task_name"))
         .withColumn("run_date", F.to_date("scheduled_time"))
@@ -41,7 +42,7 @@ def task_run_summary(spark: SparkSession, folder: str) -> DataFrame:
             F.count(F.when(F.col("state") == "SUCCEEDED", 1)).alias("succeeded"),
             F.count(F.when(F.col("state") == "FAILED", 1)).alias("failed"),
             F.count(F.when(F.col("state") == "SKIPPED", 1)).alias("skipped"),
-            F.avg(seconds / 1_000_000).alias("avg_seconds"),
+            (F.avg(micros) / 1_000_000).alias("avg_seconds"),
         )
     )
 
@@ -173,3 +174,26 @@ SELECT 'case when game_session_length < 10' AS fragment, count(*) AS matches,
        CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS found
 FROM query_history WHERE contains(lower(query_text), 'case when game_session_length < 10')
 """
+
+DATA_QUALITY_CHECKS_SQL = f"""
+WITH d AS ({RAW_DOCUMENT_FIELDS_SQL}),
+checks AS (
+  SELECT 'view_times_typed' AS step,
+         count(*) FILTER (WHERE ip_address IS NOT NULL AND datetime_iso8601 IS NOT NULL) AS actual,
+         count(*) FILTER (WHERE ip_address IS NOT NULL) AS expected,
+         'View rows whose event time is a zone-less timestamp' AS description FROM d
+  UNION ALL
+  SELECT 'view_hidden', count(*) - count(*) FILTER (WHERE ip_address IS NOT NULL),
+         count(*) FILTER (WHERE ip_address IS NULL),
+         'Raw rows the typed view hides: documents without a non-null address' FROM d
+  UNION ALL
+  SELECT 'merge_ran', coalesce(max(CASE WHEN task_name = 'LOAD_LOGS_ENHANCED' THEN 1 ELSE 0 END), 0), 1,
+         'The merge task has run' FROM task_history
+  UNION ALL
+  SELECT 'load_succeeded',
+         coalesce(max(CASE WHEN task_name = 'GET_NEW_FILES' AND state = 'SUCCEEDED' AND scheduled_from = 'SCHEDULE'
+                           THEN 1 ELSE 0 END), 0), 1,
+         'A scheduled load of new files succeeded' FROM task_history)
+SELECT step, actual IS NOT DISTINCT FROM expected AS passed, CAST(actual AS BIGINT) AS actual,
+       CAST(expected AS BIGINT) AS expected, description FROM checks
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from loglark.plans import common, curated, documents, enrichment, monitoring, tables
+from loglark.plans import common, curated, documents, enrichment, files, monitoring, tables
 
 TABLES = ["game_logs", "log_files", "ip_ranges", "logs_enhanced_base", "task_history", "query_history"]
 
@@ -31,6 +31,27 @@ CASES = [
     ("task_run_summary", monitoring.task_run_summary, monitoring.TASK_RUN_SUMMARY_SQL),
     ("task_failure_streaks", monitoring.task_failure_streaks, monitoring.TASK_FAILURE_STREAKS_SQL),
     ("query_log_search", monitoring.query_log_search, monitoring.QUERY_LOG_SEARCH_SQL),
+    ("data_quality_checks", monitoring.data_quality_checks, monitoring.DATA_QUALITY_CHECKS_SQL),
+    ("saturday_evening_count", enrichment.saturday_evening_count, enrichment.SATURDAY_EVENING_COUNT_SQL),
+    ("events_by_weekday_tod", enrichment.events_by_weekday_tod, enrichment.EVENTS_BY_WEEKDAY_TOD_SQL),
+    ("daily_events_by_country", enrichment.daily_events_by_country, enrichment.DAILY_EVENTS_BY_COUNTRY_SQL),
+    ("normalize_addresses", enrichment.normalize_addresses_query, enrichment.NORMALIZE_ADDRESSES_SQL),
+    ("geolocate_events", enrichment.geolocate_events, enrichment.GEOLOCATE_EVENTS_SQL),
+    ("address_lookup", enrichment.address_lookup, enrichment.ADDRESS_LOOKUP_SQL),
+    ("render_in_zones", enrichment.render_in_zones, enrichment.RENDER_IN_ZONES_SQL),
+    ("unmatched_events", enrichment.unmatched_events, enrichment.UNMATCHED_EVENTS_SQL),
+    ("stale_geolocation_rows", enrichment.stale_geolocation_rows, enrichment.STALE_GEOLOCATION_ROWS_SQL),
+    ("overlapping_ranges", enrichment.overlapping_ranges, enrichment.OVERLAPPING_RANGES_SQL),
+    ("range_block_span", enrichment.range_block_span, enrichment.RANGE_BLOCK_SPAN_SQL),
+    ("address_quality_report", documents.address_quality_report, documents.ADDRESS_QUALITY_REPORT_SQL),
+    ("gamer_activity_summary", curated.gamer_activity_summary, curated.GAMER_ACTIVITY_SUMMARY_SQL),
+    ("stage_scan_json", files.stage_scan_json, files.STAGE_SCAN_JSON_SQL),
+    ("load_named_files", files.load_named_files, files.LOAD_NAMED_FILES_SQL),
+    ("load_new_files", files.load_new_files, files.LOAD_NEW_FILES_SQL),
+    ("all_feed_documents", files.all_feed_documents, common.ALL_FEED_DOCUMENTS_SQL),
+    ("conform_schema", files.conform_schema, files.CONFORM_SCHEMA_SQL),
+    ("duplicate_events_report", files.duplicate_events_report, files.DUPLICATE_EVENTS_REPORT_SQL),
+    ("late_arrival_report", files.late_arrival_report, files.LATE_ARRIVAL_REPORT_SQL),
 ]
 
 
@@ -69,7 +90,27 @@ def test_query_matches_reference_sql(spark, folder, duck, name, query, sql):
     assert _bag(got.collect()) == _bag(expected.fetchall())
 
 
-def test_saturday_evening_count(spark, folder, duck):
-    got = enrichment.saturday_evening_count(spark, folder).first().events
-    sql = f"SELECT count(*) FROM ({common.ENRICHED_EVENTS_SQL}) WHERE dow_name = 'Sat' AND tod_name = 'Early evening'"
-    assert got == duck.sql(sql).fetchall()[0][0]
+def test_typed_lineage_load_apart_from_load_time(spark, folder, duck):
+    got = files.typed_lineage_load(spark, folder).drop("load_ltz")
+    expected = duck.sql(common.TYPED_RECORDS_SQL)
+    assert got.columns == expected.columns
+    assert _bag(got.collect()) == _bag(expected.fetchall())
+
+
+def test_daily_active_gamers_estimate(spark, folder, duck):
+    got = {r.event_date: (r.events, r.gamers) for r in files.approx_daily_active_gamers(spark, folder).collect()}
+    sql = f"""
+    SELECT CAST(t AS DATE) AS d, count(*), count(DISTINCT u) FROM (
+      SELECT json_extract_string(raw_log, '$.user_login') AS u,
+             {common.EVENT_TIME_SQL.format(t="json_extract_string(raw_log, '$.datetime_iso8601')")} AS t
+      FROM ({common.ALL_FEED_DOCUMENTS_SQL}) AS a) AS x
+    WHERE u IS NOT NULL AND t IS NOT NULL GROUP BY 1
+    """
+    expected = {row[0]: (row[1], row[2]) for row in duck.sql(sql).fetchall()}
+    assert got.keys() == expected.keys()
+    for day, (events, gamers) in expected.items():
+        assert got[day][0] == events
+        if gamers < 100:
+            assert got[day][1] == gamers
+        else:
+            assert abs(got[day][1] - gamers) <= 0.05 * gamers

@@ -35,7 +35,7 @@ def load_named_files(spark: SparkSession, folder: str, names: list[str] | None =
         _load_named(files, files.select("file_name"), store)
     else:
         _load_named(files, names, store)
-    return store.documents.read()
+    return store.documents()
 
 
 def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,7 @@ def load_new_files(spark: SparkSession, folder: str) -> DataFrame:
     store = RawStore.at(spark, f"{root}/raw")
     _load_new(files, store)
     _load_new(files, store)
-    return store.documents.read()
+    return store.documents()
 
 
 def typed_lineage_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,15 +159,17 @@ def reconcile_layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     store = RawStore.at(spark, f"{root}/raw")
     _load_new(files, store)
     enriched = EnrichedTable(spark, f"{root}/enhanced/logs_enhanced")
-    view = raw_logs_view(store.documents.read())
+    view = raw_logs_view(store.documents())
     merge_insert_only(enriched, enrich_logs(view, tables.ip_ranges(spark, folder)), EVENT_KEY)
 
-    log = store.loaded_files.read()
+    log = store.loaded_files()
     file_count = files.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("files").alias("layer"), "rows")
     record_count = log.where(F.col("parsed")).agg(F.sum("records").alias("rows")).select(
         F.lit("records").alias("layer"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
-    raw_count = store.documents.read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("layer"), "rows")
+    raw_count = store.documents().agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("raw").alias("layer"), "rows"
+    )
     view_count = view.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("view").alias("layer"), "rows")
     enriched_count = enriched.read().agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("enriched").alias("layer"), "rows"

@@ -36,18 +36,18 @@ def run_pipeline_pass(
 ) -> None:
     """Load new files into ``raw``, then merge the whole view into ``target``."""
     started = dt.datetime.now(dt.timezone.utc)
-    before = raw.documents.count()
+    before = raw.documents().count()
     try:
         load_new_files(files, raw)
     except Exception:
         _log(spark, run_log, "load_new_files", number, started, "FAILED", None)
         raise
-    _log(spark, run_log, "load_new_files", number, started, "SUCCEEDED", raw.documents.count() - before)
+    _log(spark, run_log, "load_new_files", number, started, "SUCCEEDED", raw.documents().count() - before)
 
     started = dt.datetime.now(dt.timezone.utc)
     before = target.count()
     try:
-        merge_insert_only(target, enrich_logs(raw_logs_view(raw.documents.read()), ranges), EVENT_KEY)
+        merge_insert_only(target, enrich_logs(raw_logs_view(raw.documents()), ranges), EVENT_KEY)
     except Exception:
         _log(spark, run_log, "merge_logs_enhanced", number, started, "FAILED", None)
         raise

@@ -17,10 +17,9 @@ from loglark.storage import Table
 
 
 def _enriched_copy(spark: SparkSession, folder: str, root: str) -> EnrichedTable:
-    """The enriched table of this run, starting as the given earlier state."""
-    table = EnrichedTable(spark, f"{root}/enhanced/logs_enhanced")
-    table.replace(tables.logs_enhanced_base(spark, folder))
-    return table
+    """The enriched table of this run: the given earlier state, read in
+    place, plus whatever this run appends (appends never copy it)."""
+    return EnrichedTable(spark, f"{root}/enhanced/logs_enhanced", base=tables.logs_enhanced_base(spark, folder))
 
 
 def new_event_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +82,7 @@ def probe_event_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     before, with and after the probe."""
     root = start(spark, "probe_event_roundtrip")
     ranges = tables.ip_ranges(spark, folder)
-    raw = Table(spark, f"{root}/raw/game_logs", RAW_DOCUMENTS)
-    raw.replace(tables.game_logs(spark, folder))
+    raw = Table(spark, f"{root}/raw/game_logs", RAW_DOCUMENTS, base=tables.game_logs(spark, folder))
     enriched = _enriched_copy(spark, folder, root)
     counts = {"raw": [raw.count()], "enriched": [enriched.count()]}
 

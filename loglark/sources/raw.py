@@ -1,18 +1,18 @@
 """Loading landed files into the raw document table.
 
-Each load frames the chosen files into records, appends one ``raw_log`` row
-per record, and records every file it saw (with its record count, or as
-unparseable) in a load log. The log is what makes reruns idempotent: an
-incremental load skips files already in it, so however the files are split
-between runs, each is loaded once. Records are appended before the log, so a
-crash in between can only cause a file to be loaded again on the next run,
-never to be lost.
+Each load frames the chosen files into records and writes them as one new
+load batch of ``raw_log`` rows, then writes the batch's entries in the load
+log (file name, landing time, record count, or unparseable). The log entry
+commits the batch: readers only see batches present in the log, so a load
+that dies half-way leaves nothing visible and its files are loaded again by
+the next run. The log is also what makes reruns idempotent: an incremental
+load skips files already in it, so however files are split between runs,
+each is loaded once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loglark.schemas import FILE_LOAD_LOG, RAW_DOCUMENTS
 from loglark.sources.landed import explode_records, frame_bodies
-from loglark.storage import Table
+from loglark.storage import BatchTable
 
 
 def load_timestamp() -> F.Column:
@@ -28,41 +28,60 @@ def load_timestamp() -> F.Column:
     return F.date_trunc("second", F.current_timestamp())
 
 
-@dataclass
 class RawStore:
     """The raw document table and its load log under one folder."""
 
-    documents: Table
-    loaded_files: Table
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._documents = BatchTable(spark, f"{self.root}/game_logs", RAW_DOCUMENTS)
+        self._log = BatchTable(spark, f"{self.root}/_loaded_files", FILE_LOAD_LOG)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> RawStore:
-        return cls(
-            Table(spark, f"{root}/game_logs", RAW_DOCUMENTS),
-            Table(spark, f"{root}/_loaded_files", FILE_LOAD_LOG),
-        )
+        return cls(spark, root)
+
+    def loaded_files(self) -> DataFrame:
+        """The load log, one row per file seen, with its ``load_batch``."""
+        return self._log.read()
+
+    def documents(self) -> DataFrame:
+        """Documents of committed batches."""
+        committed = self.loaded_files().select("load_batch").distinct()
+        return self._documents.read().join(committed, "load_batch", "left_semi").select("raw_log")
 
     def rejects(self) -> DataFrame:
         """Files that did not parse, each reported once."""
-        return self.loaded_files.read().where(~F.col("parsed")).select("file_name").distinct()
-
-
-def _load(files: DataFrame, store: RawStore) -> DataFrame:
-    framed = frame_bodies(files.select("file_name", "landed_at", "body")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = explode_records(framed).select(F.col("record").alias("raw_log"))
-        store.documents.append(records)
-        log = framed.select(
-            "file_name",
-            "landed_at",
-            load_timestamp().alias("load_ltz"),
-            F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
-            "parsed",
+        return self.loaded_files().where(~F.col("parsed")).select("file_name").distinct()
+
+    def next_batch(self) -> int:
+        ids = self._documents.batch_ids() + self._log.batch_ids()
+        return max(ids, default=0) + 1
+
+    def write_batch(self, files: DataFrame) -> int | None:
+        """Load ``files`` (``file_name, landed_at, body``) as one batch, skipping
+        files already in the log. Returns the batch number, or None."""
+        chosen = files.select("file_name", "landed_at", "body").join(
+            self.loaded_files().select("file_name"), "file_name", "left_anti"
         )
-        store.loaded_files.append(log)
-    finally:
-        framed.unpersist()
-    return store.loaded_files.read().where(~F.col("parsed")).select("file_name")
+        framed = frame_bodies(chosen).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if framed.isEmpty():
+                return None
+            batch = self.next_batch()
+            self._documents.write_batch(explode_records(framed).select(F.col("record").alias("raw_log")), batch)
+            log = framed.select(
+                "file_name",
+                "landed_at",
+                load_timestamp().alias("load_ltz"),
+                F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
+                "parsed",
+            )
+            # The log entry commits the batch; one file makes it appear at once.
+            self._log.write_batch(log, batch, files=1)
+            return batch
+        finally:
+            framed.unpersist()
 
 
 def load_named_files(files: DataFrame, names: Iterable[str] | DataFrame, store: RawStore) -> DataFrame:
@@ -77,13 +96,12 @@ def load_named_files(files: DataFrame, names: Iterable[str] | DataFrame, store:
         chosen = files.join(names.select("file_name"), "file_name", "left_semi")
     else:
         chosen = files.where(F.col("file_name").isin(sorted(set(names))))
-    seen = store.loaded_files.read().select("file_name")
-    return _load(chosen.join(seen, "file_name", "left_anti"), store)
+    store.write_batch(chosen)
+    return store.rejects()
 
 
 def load_new_files(files: DataFrame, store: RawStore) -> DataFrame:
     """Append the records of every file not loaded before; returns the
     unparseable file names. A rerun with no new files adds nothing."""
-    seen = store.loaded_files.read().select("file_name")
-    fresh = files.join(seen, "file_name", "left_anti")
-    return _load(fresh, store)
+    store.write_batch(files)
+    return store.rejects()

@@ -50,11 +50,24 @@ class EnrichedTable(Table):
     than days keep the file count low for frequent small appends.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema=ENRICHED, partition_by=("event_month",)):
-        super().__init__(spark, root, schema, partition_by)
-
-    def with_partitions(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("event_month", event_month(F.col("game_event_utc")))
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        super().__init__(spark, root, ENRICHED, ("event_month",), base, derive=_with_month)
+
+    def read_months(self, first_month: Column, last_month: Column) -> DataFrame:
+        """Rows of the UTC months ``first_month``..``last_month`` (dates of the
+        first day) and undated rows only: partitions are pruned, and base
+        rows are filtered on the event time itself so Parquet statistics can
+        skip row groups."""
+        partitions = F.col("event_month").between(first_month, last_month) | F.col("event_month").isNull()
+        utc = F.col("game_event_utc")
+        in_months = (utc >= first_month.cast("timestamp_ntz")) & (
+            utc < F.add_months(last_month, 1).cast("timestamp_ntz")
+        )
+        return self.read(partitions, in_months | utc.isNull())
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_month", event_month(F.col("game_event_utc")))
 
 
 def event_month(utc: Column) -> Column:

@@ -12,7 +12,7 @@ is a listing, not an atomic rename.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class Table:
-    """A Parquet table at ``root`` with a fixed schema and optional partitions."""
+    """A Parquet table at ``root`` with a fixed schema and optional partitions.
+
+    ``base`` optionally names rows stored elsewhere (for example a read-only
+    table this one continues): until the first replace, truncate or delete,
+    the table reads as ``base`` plus the rows appended here, so appending
+    never copies the base. Version 1 holds the appends on top of the base;
+    later versions hold the whole table.
+    """
 
     def __init__(
         self,
@@ -50,11 +57,16 @@ class Table:
         root: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
+        base: DataFrame | None = None,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.base = base.select(*schema.fieldNames()) if base is not None else None
+        # Adds the partition columns to rows about to be written.
+        self.derive = derive or (lambda df: df)
 
     # -- versions ---------------------------------------------------------
     def current_version(self) -> int | None:
@@ -75,34 +87,40 @@ class Table:
         writer.parquet(self._version_path(version))
 
     # -- reads ------------------------------------------------------------
-    def read(self, where: Column | None = None) -> DataFrame:
-        """Rows of the current version (an empty frame before the first write)."""
+    def read(self, where: Column | None = None, base_where: Column | None = None) -> DataFrame:
+        """Rows of the current version (an empty frame before the first write).
+
+        ``where`` may only use partition columns; it prunes partitions.
+        ``base_where`` filters the base rows, which have no partition columns.
+        """
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
-        # An emptied partitioned version has no partition folders to filter on.
-        if where is not None and all(c in df.columns for c in self.partition_by):
-            df = df.where(where)
-        return df.select(*self.schema.fieldNames())
+            own = self.spark.createDataFrame([], self.schema)
+        else:
+            df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
+            # An emptied partitioned version has no partition folders to filter on.
+            if where is not None and all(c in df.columns for c in self.partition_by):
+                df = df.where(where)
+            own = df.select(*self.schema.fieldNames())
+        if self.base is None or (version or 1) > 1:
+            return own
+        base = self.base if base_where is None else self.base.where(base_where)
+        return base.unionByName(own)
 
     def count(self) -> int:
         return self.read().count()
 
     # -- writes -----------------------------------------------------------
-    def with_partitions(self, df: DataFrame) -> DataFrame:
-        """Hook for subclasses that derive partition columns."""
-        return df
-
     def append(self, df: DataFrame) -> None:
         """Add rows to the current version (creating the first one)."""
         version = self.current_version()
-        self._write(self.with_partitions(df), 1 if version is None else version, "append")
+        self._write(self.derive(df), 1 if version is None else version, "append")
 
     def replace(self, df: DataFrame) -> None:
-        """Make ``df`` the table's contents as a new version."""
-        version = self.current_version() or 0
-        self._write(self.with_partitions(df), version + 1, "errorifexists")
+        """Make ``df`` the table's contents as a new version (never version 1,
+        which is reserved for appends on top of the base)."""
+        version = max(self.current_version() or 0, 1)
+        self._write(self.derive(df), version + 1, "errorifexists")
 
     def truncate(self) -> None:
         """Empty the table, keeping its schema."""
@@ -115,7 +133,7 @@ class Table:
 
     def snapshot(self, root: str) -> Table:
         """Copy the current rows to a new table that later changes do not touch."""
-        backup = type(self)(self.spark, root, self.schema, self.partition_by)
+        backup = Table(self.spark, root, self.schema, self.partition_by, derive=self.derive)
         backup.replace(self.read())
         return backup
 

@@ -7,10 +7,12 @@ as the residual. A point has one block, so no pair is produced twice, and a
 range spanning several blocks is found from any of them.
 
 Strategy: the exploded range side is broadcast when its row count is within
-``broadcast_rows`` (checked with one aggregate over the dimension). Beyond
-that both sides are shuffled on the block; the point side is salted so that
-a block holding a large share of all points is spread over ``salt_buckets``
-tasks, with the range side replicated once per salt.
+``broadcast_rows`` (checked with one aggregate over the dimension; default
+from the session setting ``loglark.rangeJoin.broadcastRows``). Beyond that
+both sides are shuffled on the block; the point side is salted so that a
+block holding a large share of all points is spread over ``salt_buckets``
+tasks (``loglark.rangeJoin.saltBuckets``), with the range side replicated
+once per salt.
 """
 
 from __future__ import annotations
@@ -47,14 +49,19 @@ def range_join(
     hi: str,
     bits: int = DEFAULT_BITS,
     broadcast: bool | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    broadcast_rows: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Inner join of points with every range where ``lo <= point <= hi``.
 
     Column names of ``points`` and ``ranges`` must not overlap. Points whose
     value is NULL match nothing. ``broadcast=None`` decides by size.
     """
+    conf = points.sparkSession.conf
+    if broadcast_rows is None:
+        broadcast_rows = int(conf.get("loglark.rangeJoin.broadcastRows", str(DEFAULT_BROADCAST_ROWS)))
+    if salt_buckets is None:
+        salt_buckets = int(conf.get("loglark.rangeJoin.saltBuckets", str(DEFAULT_SALT_BUCKETS)))
     blocks = explode_blocks(ranges.where(F.col(lo) <= F.col(hi)), lo, hi, bits)
     keyed = points.where(F.col(point).isNotNull()).withColumn(_BLOCK, F.shiftright(F.col(point), bits))
     if broadcast is None:

@@ -98,19 +98,20 @@ def geolocate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_lookup(spark: SparkSession, folder: str, address: str = "150.108.170.1") -> DataFrame:
-    """Ranges containing one dotted IPv4 address (none if it is invalid)."""
+    """Ranges containing one dotted IPv4 address (none if it is invalid).
+
+    The address is turned into its integer once; the containment test is
+    then a filter with literal bounds, pushed down to the Parquet scan so
+    row groups whose start values lie above the address are skipped.
+    """
     configure(spark)
+    value = spark.range(1).select(ipv4_to_int(F.lit(address)).alias("v")).first().v
     ranges = tables.ip_ranges(spark, folder)
-    point = spark.range(1).select(ipv4_to_int(F.lit(address)).alias("ip_int"))
-    hits = range_join(
-        point,
-        ranges.select("start_ip_int", "end_ip_int", "city", "region", "country", "timezone"),
-        "ip_int",
-        "start_ip_int",
-        "end_ip_int",
-        broadcast=True,
-    )
-    return hits.select("start_ip_int", "end_ip_int", "city", "region", "country", "timezone")
+    if value is None:
+        ranges = ranges.where(F.lit(False))
+    else:
+        ranges = ranges.where((F.col("start_ip_int") <= value) & (F.col("end_ip_int") >= value))
+    return ranges.select("start_ip_int", "end_ip_int", "city", "region", "country", "timezone")
 
 
 def render_in_zones(spark: SparkSession, folder: str, zones: tuple[str, ...] = DEFAULT_ZONES) -> DataFrame:

@@ -63,21 +63,29 @@ CASE WHEN {h} <= 2 THEN 'Late at night' WHEN {h} <= 5 THEN 'Toward morning'
      WHEN {h} <= 20 THEN 'Early evening' ELSE 'Late evening' END
 """
 
-ENRICHED_EVENTS_SQL = f"""
+def enriched_sql(view_sql: str, carry: tuple[str, ...] = ()) -> str:
+    """The enrichment in SQL over any query with the view's four fields;
+    ``carry`` names further view columns to keep after the eleven."""
+    outer = "".join(f", {c}" for c in carry)
+    kept = "".join(f", v.{c}" for c in carry)
+    return f"""
 SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, country,
        gamer_ltz_name, game_event_ltz, strftime(game_event_ltz, '%a') AS dow_name,
-       {TIME_OF_DAY_SQL.format(h='hour(game_event_ltz)')} AS tod_name
+       {TIME_OF_DAY_SQL.format(h='hour(game_event_ltz)')} AS tod_name {outer}
 FROM (
   SELECT v.ip_address, v.user_login AS gamer_name, v.user_event AS game_event_name,
          v.datetime_iso8601 AS game_event_utc, r.city, r.region, r.country,
          r.timezone AS gamer_ltz_name,
-         timezone(r.timezone, timezone('UTC', v.datetime_iso8601)) AS game_event_ltz
-  FROM (SELECT *, {IPV4_TO_INT_SQL.format(ip='ip_address')} AS ip_int FROM ({RAW_LOGS_VIEW_SQL}) AS w) AS v
+         timezone(r.timezone, timezone('UTC', v.datetime_iso8601)) AS game_event_ltz {kept}
+  FROM (SELECT *, {IPV4_TO_INT_SQL.format(ip='ip_address')} AS ip_int FROM ({view_sql}) AS w) AS v
   JOIN ip_ranges AS r ON v.ip_int BETWEEN r.start_ip_int AND r.end_ip_int
   WHERE v.datetime_iso8601 IS NOT NULL AND r.timezone IS NOT NULL
 ) AS e
 """
 
+
+ENRICHED_EVENTS_SQL = enriched_sql(RAW_LOGS_VIEW_SQL)
+
 # Landed files framed into records: a body starting with '[' is one JSON
 # array; otherwise each non-blank line is one object. Unparseable bodies
 # yield nothing.
@@ -108,7 +116,12 @@ CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}
 
 # Typed lineage rows of all landed files, without the load time.
 TYPED_RECORDS_SQL = f"""
-SELECT file_name AS log_file_name, position AS log_file_row_id,
+SELECT log_file_name, log_file_row_id, datetime_iso8601, user_event, user_login, ip_address
+FROM ({{typed_with_landing}}) AS t
+"""
+
+TYPED_WITH_LANDING_SQL = f"""
+SELECT file_name AS log_file_name, position AS log_file_row_id, landed_at,
        {EVENT_TIME_SQL.format(t="json_extract_string(record, '$.datetime_iso8601')")} AS datetime_iso8601,
        json_extract_string(record, '$.user_event') AS user_event,
        json_extract_string(record, '$.user_login') AS user_login,
@@ -119,9 +132,46 @@ WHERE coalesce(length(json_extract_string(record, '$.user_event')), 0) <= 25
   AND coalesce(length(json_extract_string(record, '$.ip_address')), 0) <= 200
 """
 
+TYPED_RECORDS_SQL = TYPED_RECORDS_SQL.replace("{typed_with_landing}", TYPED_WITH_LANDING_SQL)
+
 # Every document of the raw table and of the landed files.
 ALL_FEED_DOCUMENTS_SQL = f"""
 SELECT 'raw' AS source, CAST(NULL AS VARCHAR) AS file_name, raw_log FROM game_logs
 UNION ALL
 SELECT 'file' AS source, file_name, record AS raw_log FROM ({LANDED_RECORDS_SQL}) AS r
 """
+
+# The enriched table after consuming every typed row: the earlier table plus
+# one row per key new to it (NULL key parts equal), the first to arrive.
+CHANGE_STREAM_MERGE_SQL = f"""
+WITH e AS ({enriched_sql(TYPED_WITH_LANDING_SQL, ("landed_at", "log_file_name", "log_file_row_id"))}),
+f AS (
+  SELECT * FROM e
+  QUALIFY row_number() OVER (
+    PARTITION BY gamer_name, game_event_name, game_event_utc
+    ORDER BY landed_at, log_file_name, log_file_row_id, city NULLS FIRST, region NULLS FIRST,
+             country NULLS FIRST, gamer_ltz_name NULLS FIRST) = 1)
+SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, country,
+       gamer_ltz_name, game_event_ltz, dow_name, tod_name FROM logs_enhanced_base
+UNION ALL
+SELECT ip_address, gamer_name, game_event_name, game_event_utc, city, region, country,
+       gamer_ltz_name, game_event_ltz, dow_name, tod_name FROM f
+WHERE NOT EXISTS (
+  SELECT 1 FROM logs_enhanced_base AS b
+  WHERE b.gamer_name IS NOT DISTINCT FROM f.gamer_name AND b.game_event_name IS NOT DISTINCT FROM f.game_event_name
+    AND b.game_event_utc IS NOT DISTINCT FROM f.game_event_utc)
+"""
+
+# Enriched counts by weekday and time of day over every typed row.
+STREAM_TOD_COUNTS_SQL = f"""
+SELECT dow_name, tod_name, count(*) AS events FROM ({enriched_sql(TYPED_WITH_LANDING_SQL)}) AS e GROUP BY 1, 2
+"""
+
+# Landed files, records and unparseable files per UTC landing hour.
+HOURLY_LANDING_SQL = f"""
+SELECT date_trunc('hour', landed_at) AS landing_hour, count(*) AS files,
+       CAST(sum(CASE WHEN NOT parsed THEN 0 WHEN is_array THEN json_array_length(body) ELSE len(lines) END) AS BIGINT)
+         AS records,
+       count(*) FILTER (WHERE NOT parsed) AS bad_files
+FROM ({LANDED_FILES_SQL}) AS f GROUP BY 1
+"""

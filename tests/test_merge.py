@@ -71,3 +71,12 @@ def test_first_per_key_picks_earliest(spark):
     df = spark.createDataFrame([("k", 3, "c"), ("k", 1, "a"), (None, 2, "n"), (None, 1, "m")], "k string, o int, v string")
     got = {r.k: r.v for r in first_per_key(df, ["k"], ["o"]).collect()}
     assert got == {"k": "a", None: "m"}
+
+
+def test_probe_roundtrip_laws(spark, sf01):
+    from loglark.plans.tables import probe_event_roundtrip
+
+    rows = {r.table_name: r for r in probe_event_roundtrip(spark, sf01).collect()}
+    assert rows["raw"].rows_with_probe == rows["raw"].rows_before + 1
+    assert rows["raw"].rows_after == rows["raw"].rows_before
+    assert rows["enriched"].rows_after == rows["enriched"].rows_with_probe - 1

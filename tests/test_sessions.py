@@ -53,3 +53,23 @@ def test_repeated_local_hour_when_clocks_go_back(spark):
     df = spark.createDataFrame(rows, ENRICHED)
     got = sorted(str(r.game_event_utc) for r in repeated_local_times(df).collect())
     assert got == ["2024-11-03 07:30:00", "2024-11-03 08:30:00"]
+
+
+def test_session_quantiles_are_within_rank_tolerance(spark, sf01):
+    import math
+
+    from loglark.plans import curated
+
+    quantiles = {r.tod_name: r for r in curated.approx_session_length_quantiles(spark, sf01).collect()}
+    lengths = {}
+    for r in curated.session_lengths(spark, sf01).collect():
+        lengths.setdefault(r.tod_name, []).append(r.game_session_length)
+    assert quantiles.keys() == lengths.keys()
+    for tod, values in lengths.items():
+        values.sort()
+        n = len(values)
+        assert quantiles[tod].sessions == n
+        for q, got in ((0.5, quantiles[tod].p50), (0.9, quantiles[tod].p90), (0.99, quantiles[tod].p99)):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)

@@ -57,12 +57,15 @@ def hour_segment(ts: str) -> Column:
     return F.date_trunc("hour", F.col(ts))
 
 
-def session_lengths(enriched: DataFrame, start_event: str = "login", end_event: str = "logout") -> DataFrame:
+def session_lengths(
+    enriched: DataFrame, start_event: str = "login", end_event: str = "logout", extra: tuple[str, ...] = ()
+) -> DataFrame:
     """Sessions from enriched rows: a start event whose next event for the
     same gamer is an end event, with the whole minutes between them.
 
     Exact repeated rows count once; rows are ordered by UTC time, event name
-    and city; rows without a gamer name are skipped.
+    and city; rows without a gamer name are skipped. ``extra`` names further
+    columns of the start event to keep.
     """
     rows = enriched.where(F.col("gamer_name").isNotNull()).distinct()
     ordered = with_next(
@@ -84,6 +87,20 @@ def session_lengths(enriched: DataFrame, start_event: str = "login", end_event:
         F.timestamp_diff("MINUTE", F.col("game_event_utc"), F.col("next_game_event_utc"))
         .cast("bigint")
         .alias("game_session_length"),
+        *extra,
+    )
+
+
+def sessions_by_country(enriched: DataFrame) -> DataFrame:
+    """Sessions per country of the login event: count, exact median and mean
+    length in minutes. The exact median keeps one counter per distinct length
+    (whole minutes), so its state stays small however many sessions a
+    country has, and it combines map-side."""
+    sessions = session_lengths(enriched, extra=("country",))
+    return sessions.groupBy("country").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile("game_session_length", 0.5).alias("median_minutes"),
+        F.avg("game_session_length").alias("mean_minutes"),
     )
 
 

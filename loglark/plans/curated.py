@@ -53,6 +53,11 @@ def gamer_country_moves(spark: SparkSession, folder: str) -> DataFrame:
     return S.country_moves(enriched_events(spark, folder))
 
 
+def sessions_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Session count, median and mean length per country of the login."""
+    return S.sessions_by_country(enriched_events(spark, folder))
+
+
 def gamer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per gamer."""
     rows = enriched_events(spark, folder)
@@ -71,6 +76,18 @@ SELECT gamer_name, game_event_utc AS session_start_utc, next_utc AS session_end_
 FROM n WHERE game_event_name = 'login' AND next_name = 'logout'
 """
 
+SESSIONS_BY_COUNTRY_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM ({ENRICHED_EVENTS_SQL}) AS x WHERE gamer_name IS NOT NULL),
+n AS (
+  SELECT *, lead(game_event_name) OVER w AS next_name, lead(game_event_utc) OVER w AS next_utc
+  FROM e WINDOW w AS (PARTITION BY gamer_name ORDER BY game_event_utc, game_event_name, city)),
+s AS (
+  SELECT country, CAST(date_sub('minute', game_event_utc, next_utc) AS BIGINT) AS len
+  FROM n WHERE game_event_name = 'login' AND next_name = 'logout')
+SELECT country, count(*) AS sessions, quantile_cont(len, 0.5) AS median_minutes, avg(len) AS mean_minutes
+FROM s GROUP BY country
+"""
+
 SESSION_LENGTH_BUCKETS_SQL = f"""
 SELECT CASE WHEN game_session_length < 10 THEN '< 10 min' WHEN game_session_length < 20 THEN '10-19 min'
             WHEN game_session_length < 30 THEN '20-29 min' WHEN game_session_length < 40 THEN '30-39 min'

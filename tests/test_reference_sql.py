@@ -52,6 +52,8 @@ CASES = [
     ("conform_schema", files.conform_schema, files.CONFORM_SCHEMA_SQL),
     ("duplicate_events_report", files.duplicate_events_report, files.DUPLICATE_EVENTS_REPORT_SQL),
     ("late_arrival_report", files.late_arrival_report, files.LATE_ARRIVAL_REPORT_SQL),
+    ("sessions_by_country", curated.sessions_by_country, curated.SESSIONS_BY_COUNTRY_SQL),
+    ("late_event_share", files.late_event_share, files.LATE_EVENT_SHARE_SQL),
 ]
 
 

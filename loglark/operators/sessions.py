@@ -6,8 +6,9 @@ would put that gamer on one task, so rows are split by (gamer, time
 segment): the next row inside a segment comes from a window over that
 segment, and the next row after a segment's last row is the first row of the
 gamer's next non-empty segment, found from a small table of per-segment
-first rows (computed with a partially combined aggregate). The result equals
-a window over each gamer's whole history.
+first rows taken from the same window (so the input is shuffled once and
+both branches reuse that shuffle). The result equals a window over each
+gamer's whole history.
 """
 
 from __future__ import annotations
@@ -39,9 +40,11 @@ def with_next(
     fields = list(dict.fromkeys([*order, *carry]))
     rows = df.withColumn(SEGMENT, segment)
     inner = Window.partitionBy(group, SEGMENT).orderBy(*order)
-    rows = rows.withColumn("_next", F.lead(F.struct(*fields)).over(inner))
+    rows = rows.withColumn("_next", F.lead(F.struct(*fields)).over(inner)).withColumn(
+        "_rank", F.row_number().over(inner)
+    )
 
-    firsts = rows.groupBy(group, SEGMENT).agg(F.min(F.struct(*fields)).alias("_first"))
+    firsts = rows.where(F.col("_rank") == 1).select(group, SEGMENT, F.struct(*fields).alias("_first"))
     across = Window.partitionBy(group).orderBy(SEGMENT)
     firsts = firsts.select(group, SEGMENT, F.lead("_first").over(across).alias("_following"))
 
@@ -50,7 +53,7 @@ def with_next(
     out = joined
     for c in carry:
         out = out.withColumn(prefix + c, chosen[c])
-    return out.drop("_next", "_following", SEGMENT)
+    return out.drop("_next", "_rank", "_following", SEGMENT)
 
 
 def hour_segment(ts: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, TimestampNTZType
 from loglark.operators import sessions as S
 from loglark.plans.common import ENRICHED_EVENTS_SQL, enriched_events, start
 from loglark.schemas import _schema
+from loglark.sources.tables import EnrichedTable
 from loglark.storage import Table
 
 SESSION_LENGTHS = _schema(
@@ -22,15 +23,21 @@ SESSION_LENGTHS = _schema(
 SESSION_BUCKETS = _schema(("session_bucket", StringType()), ("tod_name", StringType()), ("sessions", LongType()))
 
 
-def _sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return S.session_lengths(enriched_events(spark, folder))
+def enhanced_layer(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The enriched events, stored once in this run's enhanced layer and read
+    back. Curated reports read the stored table: their ordered analytics
+    scan it more than once, and a Parquet scan is much cheaper than parsing
+    and geolocating the raw documents again."""
+    table = EnrichedTable(spark, f"{root}/enhanced/logs_enhanced")
+    table.replace(enriched_events(spark, folder))
+    return table.read()
 
 
 def session_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Login-to-logout game sessions, written to the curated layer."""
     root = start(spark, "session_lengths")
     table = Table(spark, f"{root}/curated/session_lengths", SESSION_LENGTHS)
-    table.replace(_sessions(spark, folder))
+    table.replace(S.session_lengths(enhanced_layer(spark, folder, root)))
     return table.read()
 
 
@@ -39,28 +46,32 @@ def session_length_buckets(spark: SparkSession, folder: str) -> DataFrame:
     curated layer for the dashboard."""
     root = start(spark, "session_length_buckets")
     table = Table(spark, f"{root}/curated/session_length_buckets", SESSION_BUCKETS)
-    table.replace(S.session_length_buckets(_sessions(spark, folder)))
+    table.replace(S.session_length_buckets(S.session_lengths(enhanced_layer(spark, folder, root))))
     return table.read()
 
 
 def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 session lengths per time of day."""
-    return S.session_length_quantiles(_sessions(spark, folder))
+    root = start(spark, "approx_session_length_quantiles")
+    return S.session_length_quantiles(S.session_lengths(enhanced_layer(spark, folder, root)))
 
 
 def gamer_country_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Events whose country differs from the gamer's previous event."""
-    return S.country_moves(enriched_events(spark, folder))
+    root = start(spark, "gamer_country_moves")
+    return S.country_moves(enhanced_layer(spark, folder, root))
 
 
 def sessions_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Session count, median and mean length per country of the login."""
-    return S.sessions_by_country(enriched_events(spark, folder))
+    root = start(spark, "sessions_by_country")
+    return S.sessions_by_country(enhanced_layer(spark, folder, root))
 
 
 def gamer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per gamer."""
-    rows = enriched_events(spark, folder)
+    root = start(spark, "gamer_activity_summary")
+    rows = enhanced_layer(spark, folder, root)
     return S.activity_summary(rows, S.session_lengths(rows))
 
 

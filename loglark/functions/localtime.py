@@ -71,6 +71,14 @@ def time_of_day_lookup(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(TIME_OF_DAY), "hour int, tod_name string")
 
 
+def hours_per_label(lookup: DataFrame) -> DataFrame:
+    """Review of a lookup: each label with its hours joined by commas, in
+    hour order (``tod_name, hours``)."""
+    return lookup.groupBy("tod_name").agg(
+        F.array_join(F.array_sort(F.collect_list(F.col("hour"))), ",").alias("hours")
+    )
+
+
 def tod_rank(label: Column) -> Column:
     """Position of a label in the day (1 = 'Late at night'); for tie-breaks."""
     ordered = F.array(*[F.lit(name) for name in TIME_OF_DAY_ORDER])

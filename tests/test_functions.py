@@ -74,3 +74,25 @@ def test_time_of_day_labels(spark):
     got = {r.h: r.label for r in df.select("h", time_of_day(F.col("h")).alias("label")).collect()}
     for hour, label in expected.items():
         assert got[hour] == label
+
+
+def test_sql_functions_match_column_functions(spark):
+    from loglark.functions import sql
+
+    sql.register(spark)
+    row = spark.sql(
+        "SELECT ip_to_int('196.197.196.255') AS a, ip_to_int('256.1.1.1') AS b, ip_to_int('010.001.000.1') AS c, "
+        "ip_join_key(ip_to_int('100.41.16.160')) AS k, event_time('2025-03-01T10:11:12.1234569') AS t, "
+        "event_time('n/a') AS u, time_of_day(19) AS d"
+    ).first()
+    assert (row.a, row.b, row.c, row.k) == (3301295359, None, 167837697, 1680412832 >> 16)
+    assert row.t == dt.datetime(2025, 3, 1, 10, 11, 12, 123456) and row.u is None
+    assert row.d == "Early evening"
+
+
+def test_lookup_review(spark):
+    from loglark.functions.localtime import hours_per_label, time_of_day_lookup
+
+    review = {r.tod_name: r.hours for r in hours_per_label(time_of_day_lookup(spark)).collect()}
+    assert review["Late at night"] == "0,1,2" and review["Late evening"] == "21,22,23"
+    assert len(review) == 10

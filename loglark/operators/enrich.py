@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from loglark.functions.localtime import day_name, time_of_day, to_local_time
 from loglark.functions.network import ip_block, ipv4_to_int
 from loglark.operators.range_join import range_join
-from loglark.schemas import ENRICHED
 
 # Columns taken from the geolocation dimension.
 RANGE_COLUMNS = ("start_ip_int", "end_ip_int", "city", "region", "country", "timezone")
@@ -133,5 +132,3 @@ def repeated_local_times(enriched: DataFrame) -> DataFrame:
         "gamer_name", "game_event_utc", "gamer_ltz_name", "game_event_ltz", F.lit(True).alias("ambiguous")
     )
 
-
-ENRICHED_COLUMNS = tuple(ENRICHED.fieldNames())

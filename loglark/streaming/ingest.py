@@ -50,7 +50,7 @@ def auto_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch)
 
-    writer = files.writeStream.queryName(f"auto_ingest_{abs(hash(checkpoint)) % 10**8}").foreachBatch(load)
+    writer = files.writeStream.foreachBatch(load)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -42,9 +42,14 @@ def auto_ingest(
     checkpoint: str,
     processing_time: str | None = "1 minute",
     available_now: bool = False,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 20_000,
 ) -> StreamingQuery:
-    """Start loading each file landing under ``folder`` into ``store``."""
+    """Start loading each file landing under ``folder`` into ``store``.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so a backlog (a first
+    run, or a catch-up after a pause) is loaded in several batches rather
+    than one unbounded one.
+    """
     files = landed_files_stream(spark, folder, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -80,3 +80,12 @@ def test_probe_roundtrip_laws(spark, sf01):
     assert rows["raw"].rows_with_probe == rows["raw"].rows_before + 1
     assert rows["raw"].rows_after == rows["raw"].rows_before
     assert rows["enriched"].rows_after == rows["enriched"].rows_with_probe - 1
+
+
+def test_batch_merge_reads_only_its_months(spark):
+    table = EnrichedTable(spark, run_folder(spark, "test_prune") + "/t")
+    table.replace(_df(spark, [_row("a", "login", T), _row("b", "login", dt.datetime(2025, 5, 1))]))
+    current = table.read_months(F.trunc(F.lit(T.date()), "month"), F.trunc(F.lit(T.date()), "month"))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_month" in plan
+    assert [r.gamer_name for r in current.collect()] == ["a"]

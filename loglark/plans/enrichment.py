@@ -299,3 +299,11 @@ SELECT start_ip_int, end_ip_int, join_key, end_ip_int // 65536 - start_ip_int //
        coalesce(join_key = start_ip_int // 65536, false) AS key_matches
 FROM ip_ranges WHERE end_ip_int // 65536 > start_ip_int // 65536
 """
+
+ENRICHMENT_DAYLIGHT_AUDIT_SQL = f"""
+SELECT gamer_name, game_event_utc, gamer_ltz_name, game_event_ltz, true AS ambiguous
+FROM ({ENRICHED_EVENTS_SQL}) AS e
+WHERE EXISTS (
+  SELECT 1 FROM (VALUES (-7200), (-3600), (-1800), (1800), (3600), (7200)) AS s(shift)
+  WHERE timezone(e.gamer_ltz_name, timezone('UTC', e.game_event_utc + to_seconds(s.shift))) = e.game_event_ltz)
+"""

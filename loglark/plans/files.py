@@ -12,8 +12,11 @@ from loglark.operators.views import document_fields, raw_logs_view
 from loglark.plans.common import (
     ALL_FEED_DOCUMENTS_SQL,
     EVENT_TIME_SQL,
+    LANDED_FILES_SQL,
     LANDED_RECORDS_SQL,
+    RAW_LOGS_VIEW_SQL,
     TYPED_RECORDS_SQL,
+    enriched_sql,
     start,
 )
 from loglark.schemas import EVENT_KEY
@@ -267,3 +270,21 @@ FROM (SELECT file_name, landed_at,
       FROM ({LANDED_RECORDS_SQL}) AS r) AS x
 GROUP BY 1
 """
+
+RECONCILE_LAYER_COUNTS_SQL = f"""
+WITH f AS ({LANDED_FILES_SQL}),
+r AS (SELECT record AS raw_log FROM ({LANDED_RECORDS_SQL}) AS x),
+v AS (SELECT * FROM r WHERE json_extract_string(raw_log, '$.ip_address') IS NOT NULL),
+counts AS (
+  SELECT 'files' AS layer, 1 AS step, (SELECT count(*) FROM log_files) AS n
+  UNION ALL SELECT 'records', 2,
+    (SELECT sum(CASE WHEN is_array THEN json_array_length(body) ELSE len(lines) END) FROM f WHERE parsed)
+  UNION ALL SELECT 'raw', 3, (SELECT count(*) FROM r)
+  UNION ALL SELECT 'view', 4, (SELECT count(*) FROM v)
+  UNION ALL SELECT 'enriched', 5,
+    (SELECT count(*) FROM ({enriched_sql(RAW_LOGS_VIEW_SQL.replace("FROM game_logs", "FROM r"))}) AS e))
+SELECT layer, CAST(n AS BIGINT) AS rows, CAST(lag(n) OVER (ORDER BY step) AS BIGINT) AS expected_max,
+       CASE layer WHEN 'raw' THEN n = lag(n) OVER (ORDER BY step)
+                  WHEN 'view' THEN n <= lag(n) OVER (ORDER BY step) ELSE true END AS ok
+FROM counts
+"""

@@ -120,3 +120,15 @@ UNION ALL
 DELETE_GAMER_ROWS_SQL = "SELECT * FROM logs_enhanced_base WHERE gamer_name IS DISTINCT FROM 'ember_wraith'"
 
 BACKUP_LOGS_ENHANCED_SQL = "SELECT * FROM logs_enhanced_base"
+
+PROBE_EVENT_ROUNDTRIP_SQL = f"""
+WITH p AS (SELECT min(start_ip_int) AS ip FROM ip_ranges WHERE timezone IS NOT NULL),
+k AS (SELECT count(*) AS n FROM ip_ranges AS r, p
+      WHERE r.timezone IS NOT NULL AND p.ip BETWEEN r.start_ip_int AND r.end_ip_int),
+b AS (SELECT count(*) AS n FROM logs_enhanced_base),
+x AS (SELECT count(*) AS n FROM ({NEW_EVENT_ROWS_SQL}) AS y)
+SELECT 'raw' AS table_name, count(*) AS rows_before, count(*) + 1 AS rows_with_probe, count(*) AS rows_after
+FROM game_logs
+UNION ALL
+SELECT 'enriched', b.n, b.n + x.n + k.n, b.n + x.n FROM b, x, k
+"""

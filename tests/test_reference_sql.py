@@ -54,6 +54,9 @@ CASES = [
     ("late_arrival_report", files.late_arrival_report, files.LATE_ARRIVAL_REPORT_SQL),
     ("sessions_by_country", curated.sessions_by_country, curated.SESSIONS_BY_COUNTRY_SQL),
     ("late_event_share", files.late_event_share, files.LATE_EVENT_SHARE_SQL),
+    ("enrichment_daylight_audit", enrichment.enrichment_daylight_audit, enrichment.ENRICHMENT_DAYLIGHT_AUDIT_SQL),
+    ("reconcile_layer_counts", files.reconcile_layer_counts, files.RECONCILE_LAYER_COUNTS_SQL),
+    ("probe_event_roundtrip", tables.probe_event_roundtrip, tables.PROBE_EVENT_ROUNDTRIP_SQL),
 ]
 
 

@@ -23,7 +23,7 @@ def enriched_events(spark: SparkSession, folder: str) -> DataFrame:
     return enrich_logs(view, tables.ip_ranges(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the view and the enrichment
+# Result SQL (DuckDB dialect) stating what the view and the enrichment
 # return, used by the tests as an independent statement of the results.
 RAW_DOCUMENT_FIELDS_SQL = r"""
 SELECT raw_log,

@@ -88,7 +88,7 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, folder, duck, name, query, sql):
+def test_query_matches_result_sql(spark, folder, duck, name, query, sql):
     got = query(spark, folder)
     expected = duck.sql(sql)
     assert got.columns == expected.columns

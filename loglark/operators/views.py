@@ -7,6 +7,8 @@ once per document and keeps the source text beside them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,36 @@ def first_feed_view(raw: DataFrame, doc_col: str = "raw_log") -> DataFrame:
     )
 
 
+def logs_view(
+    raw: DataFrame,
+    fields: Sequence[str],
+    names: Sequence[str] | None = None,
+    require: str | None = None,
+    time_fields: Sequence[str] = ("datetime_iso8601",),
+    doc_col: str = "raw_log",
+) -> DataFrame:
+    """A view of any document fields as columns beside the document.
+
+    ``fields`` are document keys (one ``json_tuple`` parse per document);
+    ``names`` optionally renames them; ``require`` keeps only documents
+    where that key has a non-null value; keys in ``time_fields`` are read as
+    zone-less event times. Views can be redefined by calling this again
+    with other fields.
+    """
+    names = list(names or fields)
+    if len(names) != len(fields):
+        raise ValueError("names must match fields one to one")
+    keys = list(dict.fromkeys([*fields, *([require] if require else [])]))
+    parsed = raw.select(F.col(doc_col), F.json_tuple(F.col(doc_col), *keys).alias(*[f"_v{i}" for i in range(len(keys))]))
+    if require:
+        parsed = parsed.where(F.col(f"_v{keys.index(require)}").isNotNull())
+    columns = []
+    for key, name in zip(fields, names):
+        value = F.col(f"_v{keys.index(key)}")
+        columns.append((parse_event_time(value) if key in time_fields else value).alias(name))
+    return parsed.select(*columns, F.col(doc_col))
+
+
 def search_documents(raw: DataFrame, fragment: str, doc_col: str = "raw_log") -> DataFrame:
     """Documents whose stored text contains ``fragment`` (case-sensitive)."""
     return raw.where(F.col(doc_col).contains(fragment))

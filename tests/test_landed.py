@@ -35,3 +35,13 @@ def test_framings_give_the_same_records(spark):
         "one_line.json": True, "indented.json": True, "lines.json": True,
         "empty.json": True, "cut.json": False, "cut_lines.json": False,
     }
+
+
+def test_logs_view_with_chosen_fields(spark):
+    from loglark.operators.views import logs_view, raw_logs_view
+
+    raw = spark.createDataFrame([(ONE,), (TWO,), ('{"agent": "x", "user_login": "c"}',)], "raw_log string")
+    view = logs_view(raw, ["user_login", "datetime_iso8601"], names=["gamer", "utc"], require="ip_address")
+    assert [(r.gamer, str(r.utc)) for r in view.collect()] == [("a", "2025-01-01 00:00:00")]
+    same = logs_view(raw, ["ip_address", "datetime_iso8601", "user_event", "user_login"], require="ip_address")
+    assert same.collect() == raw_logs_view(raw).collect()

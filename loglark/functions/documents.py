@@ -19,7 +19,8 @@ EVENT_FIELDS = ("agent", "ip_address", "datetime_iso8601", "user_event", "user_l
 
 
 # Zone-less event time: date, a space or 'T', time, optional fraction.
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# "\z" is the very end of the text ("$" would also allow a final line break).
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def event_fields(doc: Column | str, prefix: str = "") -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Four dot-separated decimal parts; leading zeros are allowed, and after them
 # each part has at most three digits (the 0-255 bound is checked numerically).
-_IPV4_PATTERN = r"^0*[0-9]{1,3}\.0*[0-9]{1,3}\.0*[0-9]{1,3}\.0*[0-9]{1,3}$"
+# "\z" is the very end of the text ("$" would also allow a final line break).
+_IPV4_PATTERN = r"^0*[0-9]{1,3}\.0*[0-9]{1,3}\.0*[0-9]{1,3}\.0*[0-9]{1,3}\z"
 
 
 def ipv4_to_int(ip: Column | str) -> Column:

@@ -14,7 +14,7 @@ from loglark.functions.localtime import TIME_OF_DAY
 
 _IP_TO_INT = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION ip_to_int(ip STRING) RETURNS BIGINT RETURN
-  CASE WHEN ip RLIKE '^0*[0-9]{1,3}\\.0*[0-9]{1,3}\\.0*[0-9]{1,3}\\.0*[0-9]{1,3}$'
+  CASE WHEN ip RLIKE '^0*[0-9]{1,3}\\.0*[0-9]{1,3}\\.0*[0-9]{1,3}\\.0*[0-9]{1,3}\\z'
         AND CAST(split(ip, '\\.')[0] AS BIGINT) <= 255 AND CAST(split(ip, '\\.')[1] AS BIGINT) <= 255
         AND CAST(split(ip, '\\.')[2] AS BIGINT) <= 255 AND CAST(split(ip, '\\.')[3] AS BIGINT) <= 255
        THEN CAST(split(ip, '\\.')[0] AS BIGINT) * 16777216 + CAST(split(ip, '\\.')[1] AS BIGINT) * 65536
@@ -28,7 +28,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION ip_join_key(ip_int BIGINT) RETURNS BIGINT R
 
 _EVENT_TIME = r"""
 CREATE OR REPLACE TEMPORARY FUNCTION event_time(t STRING) RETURNS TIMESTAMP_NTZ RETURN
-  CASE WHEN t RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?$'
+  CASE WHEN t RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?\\z'
        THEN try_cast(concat(substring(t, 1, 10), ' ', substring(t, 12, 15)) AS TIMESTAMP_NTZ) END
 """
 

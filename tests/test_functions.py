@@ -21,6 +21,8 @@ def test_ipv4_valid_and_invalid(spark):
         (" 1.2.3.4", None),
         ("1.2.3.-4", None),
         ("abc.def.1.2", None),
+        ("1.2.3.4\n", None),
+        ("1.2.3.4 ", None),
         (None, None),
     ]
     df = spark.createDataFrame(cases, "ip string, expected bigint")
@@ -40,6 +42,8 @@ def test_event_time_parsing(spark):
         ("", None),
         ("2025-03-01", None),
         ("2025-03-01 10:11:12+02:00", None),
+        ("2025-03-01 10:11:12\n", None),
+        (" 2025-03-01 10:11:12", None),
         (None, None),
     ]
     df = spark.createDataFrame(cases, "t string, expected timestamp_ntz")
@@ -83,11 +87,11 @@ def test_sql_functions_match_column_functions(spark):
     row = spark.sql(
         "SELECT ip_to_int('196.197.196.255') AS a, ip_to_int('256.1.1.1') AS b, ip_to_int('010.001.000.1') AS c, "
         "ip_join_key(ip_to_int('100.41.16.160')) AS k, event_time('2025-03-01T10:11:12.1234569') AS t, "
-        "event_time('n/a') AS u, time_of_day(19) AS d"
+        "event_time('n/a') AS u, time_of_day(19) AS d, ip_to_int('1.2.3.4\\n') AS e"
     ).first()
     assert (row.a, row.b, row.c, row.k) == (3301295359, None, 167837697, 1680412832 >> 16)
     assert row.t == dt.datetime(2025, 3, 1, 10, 11, 12, 123456) and row.u is None
-    assert row.d == "Early evening"
+    assert row.d == "Early evening" and row.e is None
 
 
 def test_lookup_review(spark):

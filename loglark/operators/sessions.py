@@ -30,15 +30,21 @@ def with_next(
     carry: Sequence[str],
     segment: Column,
     prefix: str = "next_",
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``prefix + c`` for each ``carry`` column: its value on the next
     row of the same ``group`` in ``order`` (NULL on the last row).
 
     ``segment`` must not decrease along ``order`` within a group (for
-    example the hour of an order time column).
+    example the hour of an order time column). With ``distinct`` exact
+    repeated rows count once; rows are hash-partitioned by (group, segment)
+    first, which co-locates repeats, so the dedupe and the window share one
+    shuffle.
     """
     fields = list(dict.fromkeys([*order, *carry]))
     rows = df.withColumn(SEGMENT, segment)
+    if distinct:
+        rows = rows.repartition(group, SEGMENT).distinct()
     inner = Window.partitionBy(group, SEGMENT).orderBy(*order)
     rows = rows.withColumn("_next", F.lead(F.struct(*fields)).over(inner)).withColumn(
         "_rank", F.row_number().over(inner)
@@ -70,13 +76,14 @@ def session_lengths(
     and city; rows without a gamer name are skipped. ``extra`` names further
     columns of the start event to keep.
     """
-    rows = enriched.where(F.col("gamer_name").isNotNull()).distinct()
+    rows = enriched.where(F.col("gamer_name").isNotNull())
     ordered = with_next(
         rows,
         "gamer_name",
         ["game_event_utc", "game_event_name", "city"],
         ["game_event_name", "game_event_utc"],
         hour_segment("game_event_utc"),
+        distinct=True,
     )
     sessions = ordered.where(
         (F.col("game_event_name") == start_event) & (F.col("next_game_event_name") == end_event)

@@ -28,7 +28,7 @@ def with_next(
     group: str,
     order: Sequence[str],
     carry: Sequence[str],
-    segment: Column,
+    segment: Column | None,
     prefix: str = "next_",
     distinct: bool = False,
 ) -> DataFrame:
@@ -39,10 +39,11 @@ def with_next(
     example the hour of an order time column). With ``distinct`` exact
     repeated rows count once; rows are hash-partitioned by (group, segment)
     first, which co-locates repeats, so the dedupe and the window share one
-    shuffle.
+    shuffle. ``segment=None`` uses an existing ``SEGMENT`` column (keeping
+    the input's partitioning on it).
     """
     fields = list(dict.fromkeys([*order, *carry]))
-    rows = df.withColumn(SEGMENT, segment)
+    rows = df if segment is None else df.withColumn(SEGMENT, segment)
     if distinct:
         rows = rows.repartition(group, SEGMENT).distinct()
     inner = Window.partitionBy(group, SEGMENT).orderBy(*order)
@@ -153,18 +154,23 @@ def country_moves(enriched: DataFrame) -> DataFrame:
 
     Input rows need a gamer and a country; exact repeats count once and
     events matching more than one range are left out. Rows are ordered by UTC
-    time, event name and address.
+    time, event name and address. Everything after one shuffle on (gamer,
+    hour) reuses it: repeats and an event's rows share gamer and hour.
     """
-    rows = enriched.where(F.col("gamer_name").isNotNull() & F.col("country").isNotNull()).distinct()
-    event = ["ip_address", "gamer_name", "game_event_name", "game_event_utc"]
-    single = rows.groupBy(*event).agg(F.count(F.lit(1)).alias("_ranges")).where(F.col("_ranges") == 1)
-    rows = rows.join(single.drop("_ranges"), [rows[c].eqNullSafe(single[c]) for c in event], "left_semi")
+    rows = (
+        enriched.where(F.col("gamer_name").isNotNull() & F.col("country").isNotNull())
+        .withColumn(SEGMENT, hour_segment("game_event_utc"))
+        .repartition("gamer_name", SEGMENT)
+        .distinct()
+    )
+    event = Window.partitionBy("gamer_name", SEGMENT, "ip_address", "game_event_name", "game_event_utc")
+    rows = rows.withColumn("_ranges", F.count(F.lit(1)).over(event)).where(F.col("_ranges") == 1).drop("_ranges")
     ordered = with_next(
         rows,
         "gamer_name",
         ["game_event_utc", "game_event_name", "ip_address"],
         ["game_event_utc", "country"],
-        hour_segment("game_event_utc"),
+        None,
     )
     moved = ordered.where(F.col("next_country").isNotNull() & (F.col("next_country") != F.col("country")))
     return moved.select(

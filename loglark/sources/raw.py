@@ -18,8 +18,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.schemas import FILE_LOAD_LOG, RAW_DOCUMENTS
+from loglark.schemas import RAW_DOCUMENTS
 from loglark.sources.landed import explode_records, frame_bodies
+from loglark.sources.loadlog import LoadLog
 from loglark.storage import BatchTable
 
 
@@ -35,7 +36,7 @@ class RawStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._documents = BatchTable(spark, f"{self.root}/game_logs", RAW_DOCUMENTS)
-        self._log = BatchTable(spark, f"{self.root}/_loaded_files", FILE_LOAD_LOG)
+        self._log = LoadLog(spark, self.root)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> RawStore:
@@ -77,8 +78,8 @@ class RawStore:
                 F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
                 "parsed",
             )
-            # The log entry commits the batch; one file makes it appear at once.
-            self._log.write_batch(log, batch, files=1)
+            # The log entry commits the batch (one file, so it appears at once).
+            self._log.write_batch(log, batch)
             return batch
         finally:
             framed.unpersist()

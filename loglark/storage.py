@@ -169,9 +169,21 @@ class BatchTable:
             out = out.coalesce(files)
         out.write.mode("errorifexists").parquet(f"{self.root}/load_batch={batch}")
 
-    def read(self) -> DataFrame:
-        """All rows with their ``load_batch`` (an empty frame before any write)."""
-        full = StructType([*self.schema.fields, StructField("load_batch", LongType(), True)])
-        if not self.batch_ids():
-            return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(self.root)
+    def full_schema(self) -> StructType:
+        return StructType([*self.schema.fields, StructField("load_batch", LongType(), True)])
+
+    def read(self, after: int | None = None) -> DataFrame:
+        """Rows with their ``load_batch`` (an empty frame before any write).
+
+        With ``after``, only batches numbered above it are read, addressed by
+        path, so older batches cost neither listing nor reading.
+        """
+        ids = self.batch_ids()
+        if after is not None:
+            ids = [i for i in ids if i > after]
+        if not ids:
+            return self.spark.createDataFrame([], self.full_schema())
+        reader = self.spark.read.schema(self.full_schema()).option("basePath", self.root)
+        if after is None:
+            return reader.parquet(self.root)
+        return reader.parquet(*[f"{self.root}/load_batch={i}" for i in ids])

@@ -38,3 +38,21 @@ def test_new_files_rerun_adds_nothing(spark):
     load_new_files(files, store)
     assert store.documents().count() == 2 + 3 + 2
     assert [r.file_name for r in store.rejects().collect()] == ["c.json"]
+
+
+def test_load_log_consolidation_keeps_every_entry(spark, monkeypatch):
+    from loglark.sources import loadlog
+    from loglark.storage import list_names
+
+    monkeypatch.setattr(loadlog, "CONSOLIDATE_EVERY", 2)
+    root = run_folder(spark, "test_consolidate") + "/raw"
+    store = RawStore.at(spark, root)
+    files = _files(spark)
+    for name in ["a.json", "b.json", "c.json", "d.json", "e.json"]:
+        load_named_files(files, [name], store)
+    assert any(n.startswith("upto=") for n in list_names(spark, root + "/_loaded_files_snapshots"))
+    log = store.loaded_files()
+    assert sorted(r.file_name for r in log.collect()) == ["a.json", "b.json", "c.json", "d.json", "e.json"]
+    assert store.documents().count() == 2 + 3 + 2
+    load_new_files(files, store)
+    assert store.documents().count() == 7

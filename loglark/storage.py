@@ -172,18 +172,22 @@ class BatchTable:
     def full_schema(self) -> StructType:
         return StructType([*self.schema.fields, StructField("load_batch", LongType(), True)])
 
-    def read(self, after: int | None = None) -> DataFrame:
+    def read(self, after: int | None = None, batches: Sequence[int] | None = None) -> DataFrame:
         """Rows with their ``load_batch`` (an empty frame before any write).
 
-        With ``after``, only batches numbered above it are read, addressed by
-        path, so older batches cost neither listing nor reading.
+        With ``after`` only batches numbered above it, and with ``batches``
+        only those batches, are read, addressed by path, so other batches
+        cost neither file listing nor reading.
         """
         ids = self.batch_ids()
         if after is not None:
             ids = [i for i in ids if i > after]
+        if batches is not None:
+            wanted = set(batches)
+            ids = [i for i in ids if i in wanted]
         if not ids:
             return self.spark.createDataFrame([], self.full_schema())
         reader = self.spark.read.schema(self.full_schema()).option("basePath", self.root)
-        if after is None:
+        if after is None and batches is None:
             return reader.parquet(self.root)
         return reader.parquet(*[f"{self.root}/load_batch={i}" for i in ids])

@@ -1,12 +1,16 @@
 """Parquet tables with append, replace, truncate and delete.
 
-Plain Parquet has no MERGE, DELETE or TRUNCATE, so a table is a folder of
+Plain Parquet has no MERGE, DELETE or TRUNCATE, so ``Table`` is a folder of
 numbered versions (``version=N``). Appends add files to the current version.
 Replace, truncate and delete write the next version and leave the earlier
 one readable until the new one is committed; nothing is ever removed. The
 current version is the highest one whose write finished (has ``_SUCCESS``).
+A table may continue a read-only table (``base``) that appends never copy.
 One writer per table is assumed; on object stores the switch to a new version
 is a listing, not an atomic rename.
+
+``BatchTable`` is the append-only form used by loads: one folder per load
+batch, each written once.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ _VERSION = re.compile(r"^version=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
+    # The Hadoop FileSystem of the path (HDFS, object stores, local), for
+    # listing folders and checking that a write finished.
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath

@@ -55,3 +55,21 @@ def test_plan_has_no_nested_loop_or_python(spark, sf01):
     plan = enrich_logs(view, ranges)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_salted_plan_joins_on_block_and_salt(spark):
+    joined = _join(spark, broadcast=False, salt_buckets=4)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "BroadcastExchange" not in plan
+    assert "_rj_block" in plan and "_rj_salt" in plan
+
+
+def test_broadcast_limit_from_session(spark):
+    spark.conf.set("loglark.rangeJoin.broadcastRows", "1")
+    try:
+        plan = _join(spark)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" not in plan
+    finally:
+        spark.conf.unset("loglark.rangeJoin.broadcastRows")
+    plan = _join(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan

@@ -115,6 +115,24 @@ def sessions_by_country(enriched: DataFrame) -> DataFrame:
     )
 
 
+def weekly_retention(enriched: DataFrame) -> DataFrame:
+    """Per cohort (UTC week, Monday start, of a gamer's first event) and week
+    offset: how many of the cohort's gamers had events in that week.
+
+    Events are first reduced to distinct (gamer, week) pairs with a partially
+    combined aggregate, so the rest works on pairs, not events.
+    """
+    weeks = (
+        enriched.where(F.col("gamer_name").isNotNull())
+        .select("gamer_name", F.date_trunc("week", F.col("game_event_utc")).cast("date").alias("week"))
+        .distinct()
+    )
+    cohorts = weeks.groupBy("gamer_name").agg(F.min("week").alias("cohort_week"))
+    active = weeks.join(cohorts, "gamer_name")
+    offset = (F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    return active.groupBy("cohort_week", offset.alias("week_offset")).agg(F.count(F.lit(1)).alias("gamers"))
+
+
 # Session-length buckets: (upper bound in minutes, exclusive; label).
 SESSION_BUCKETS = ((10, "< 10 min"), (20, "10-19 min"), (30, "20-29 min"), (40, "30-39 min"))
 LAST_BUCKET = "40+ min"

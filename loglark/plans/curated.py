@@ -68,6 +68,11 @@ def sessions_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return S.sessions_by_country(enhanced_layer(spark, folder, root))
 
 
+def gamer_retention_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly cohorts of first activity and how many stay active each week."""
+    return S.weekly_retention(enriched_events(spark, folder))
+
+
 def gamer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per gamer."""
     root = start(spark, "gamer_activity_summary")
@@ -136,3 +141,11 @@ SELECT e.gamer_name, count(*) AS events, min(game_event_utc) AS first_utc, max(g
 FROM e LEFT JOIN s ON e.gamer_name = s.gamer_name LEFT JOIN top ON e.gamer_name = top.gamer_name
 GROUP BY e.gamer_name
 """
+
+GAMER_RETENTION_WEEKS_SQL = f"""
+WITH w AS (SELECT DISTINCT gamer_name, CAST(date_trunc('week', game_event_utc) AS DATE) AS week
+           FROM ({ENRICHED_EVENTS_SQL}) AS e WHERE gamer_name IS NOT NULL),
+c AS (SELECT gamer_name, min(week) AS cohort_week FROM w GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS gamers
+FROM w JOIN c USING (gamer_name) GROUP BY 1, 2
+"""

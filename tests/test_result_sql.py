@@ -57,6 +57,7 @@ CASES = [
     ("enrichment_daylight_audit", enrichment.enrichment_daylight_audit, enrichment.ENRICHMENT_DAYLIGHT_AUDIT_SQL),
     ("reconcile_layer_counts", files.reconcile_layer_counts, files.RECONCILE_LAYER_COUNTS_SQL),
     ("probe_event_roundtrip", tables.probe_event_roundtrip, tables.PROBE_EVENT_ROUNDTRIP_SQL),
+    ("gamer_retention_weeks", curated.gamer_retention_weeks, curated.GAMER_RETENTION_WEEKS_SQL),
 ]
 
 

@@ -137,6 +137,26 @@ class Table:
         kept = self.read().where(~F.coalesce(predicate, F.lit(False)))
         self.replace(kept)
 
+    def compact(self, files_per_partition: int = 1) -> None:
+        """Rewrite the current rows as a new version with fewer files.
+
+        Frequent small appends (for example a merge per micro-batch) leave
+        many small files; this writes them again, at most
+        ``files_per_partition`` files per partition value, without removing
+        the earlier version.
+        """
+        rows = self.derive(self.read())
+        if self.partition_by:
+            salt = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(files_per_partition))
+            rows = rows.repartition(*self.partition_by, salt)
+        else:
+            rows = rows.coalesce(files_per_partition)
+        version = max(self.current_version() or 0, 1)
+        writer = rows.select(*self.schema.fieldNames(), *self.partition_by).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self._version_path(version + 1))
+
     def snapshot(self, root: str) -> Table:
         """Copy the current rows to a new table that later changes do not touch."""
         backup = Table(self.spark, root, self.schema, self.partition_by, derive=self.derive)

@@ -89,3 +89,13 @@ def test_batch_merge_reads_only_its_months(spark):
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_month" in plan
     assert [r.gamer_name for r in current.collect()] == ["a"]
+
+
+def test_compact_keeps_rows(spark):
+    table = EnrichedTable(spark, run_folder(spark, "test_compact") + "/t")
+    for i in range(3):
+        table.append(_df(spark, [_row(f"g{i}", "login", T), _row(f"h{i}", "login", dt.datetime(2025, 5, 1))]))
+    before = sorted(tuple(r) for r in table.read().collect())
+    table.compact()
+    assert sorted(tuple(r) for r in table.read().collect()) == before
+    assert table.current_version() == 2

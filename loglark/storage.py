@@ -151,11 +151,7 @@ class Table:
             rows = rows.repartition(*self.partition_by, salt)
         else:
             rows = rows.coalesce(files_per_partition)
-        version = max(self.current_version() or 0, 1)
-        writer = rows.select(*self.schema.fieldNames(), *self.partition_by).write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._version_path(version + 1))
+        self._write(rows, max(self.current_version() or 0, 1) + 1, "errorifexists")
 
     def snapshot(self, root: str) -> Table:
         """Copy the current rows to a new table that later changes do not touch."""

@@ -133,6 +133,38 @@ def weekly_retention(enriched: DataFrame) -> DataFrame:
     return active.groupBy("cohort_week", offset.alias("week_offset")).agg(F.count(F.lit(1)).alias("gamers"))
 
 
+def event_funnel(enriched: DataFrame, steps: Sequence[str] = ("login", "match_start", "match_end")) -> DataFrame:
+    """Per UTC date: gamers who did each of ``steps`` in order that day.
+
+    A gamer reaches step k when an event of that name follows (strictly
+    later) the time they reached step k-1; the earliest such event counts,
+    which finds an ordered run whenever one exists. Each step is an aggregate
+    per (gamer, date) with partial combine, joined to the events of the next
+    step only.
+    """
+    events = enriched.where(F.col("gamer_name").isNotNull()).select(
+        "gamer_name",
+        F.to_date("game_event_utc").alias("event_date"),
+        F.col("game_event_name").alias("step"),
+        F.col("game_event_utc").alias("at"),
+    )
+    keys = ["gamer_name", "event_date"]
+    reached = events.where(F.col("step") == steps[0]).groupBy(*keys).agg(F.min("at").alias("t0"))
+    result = reached
+    for i, step in enumerate(steps[1:], start=1):
+        following = (
+            events.where(F.col("step") == step)
+            .join(reached, keys)
+            .where(F.col("at") > F.col(f"t{i - 1}"))
+            .groupBy(*keys)
+            .agg(F.min("at").alias(f"t{i}"))
+        )
+        result = result.join(following, keys, "left")
+        reached = following
+    counts = [F.count(f"t{i}").alias(f"step{i + 1}") for i in range(len(steps))]
+    return result.groupBy("event_date").agg(*counts)
+
+
 # Session-length buckets: (upper bound in minutes, exclusive; label).
 SESSION_BUCKETS = ((10, "< 10 min"), (20, "10-19 min"), (30, "20-29 min"), (40, "30-39 min"))
 LAST_BUCKET = "40+ min"

@@ -73,6 +73,18 @@ def gamer_retention_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return S.weekly_retention(enriched_events(spark, folder))
 
 
+def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: gamers who logged in, then started a match, then ended a
+    match that day (``logins``, ``match_starts``, ``match_ends``)."""
+    funnel = S.event_funnel(enriched_events(spark, folder))
+    return funnel.select(
+        "event_date",
+        funnel["step1"].alias("logins"),
+        funnel["step2"].alias("match_starts"),
+        funnel["step3"].alias("match_ends"),
+    )
+
+
 def gamer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One profile row per gamer."""
     root = start(spark, "gamer_activity_summary")
@@ -149,3 +161,16 @@ c AS (SELECT gamer_name, min(week) AS cohort_week FROM w GROUP BY 1)
 SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS gamers
 FROM w JOIN c USING (gamer_name) GROUP BY 1, 2
 """
+
+EVENT_FUNNEL_SQL = f"""
+WITH e AS (SELECT gamer_name AS g, CAST(game_event_utc AS DATE) AS d, game_event_name AS n, game_event_utc AS t
+           FROM ({ENRICHED_EVENTS_SQL}) AS x WHERE gamer_name IS NOT NULL),
+s0 AS (SELECT g, d, min(t) AS t0 FROM e WHERE n = 'login' GROUP BY 1, 2),
+s1 AS (SELECT s0.g, s0.d, min(e.t) AS t1 FROM s0 JOIN e ON e.g = s0.g AND e.d = s0.d
+       WHERE e.n = 'match_start' AND e.t > s0.t0 GROUP BY 1, 2),
+s2 AS (SELECT s1.g, s1.d, min(e.t) AS t2 FROM s1 JOIN e ON e.g = s1.g AND e.d = s1.d
+       WHERE e.n = 'match_end' AND e.t > s1.t1 GROUP BY 1, 2)
+SELECT s0.d AS event_date, count(*) AS logins, count(s1.t1) AS match_starts, count(s2.t2) AS match_ends
+FROM s0 LEFT JOIN s1 ON s0.g = s1.g AND s0.d = s1.d LEFT JOIN s2 ON s0.g = s2.g AND s0.d = s2.d
+GROUP BY 1
+"""

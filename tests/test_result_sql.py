@@ -58,6 +58,7 @@ CASES = [
     ("reconcile_layer_counts", files.reconcile_layer_counts, files.RECONCILE_LAYER_COUNTS_SQL),
     ("probe_event_roundtrip", tables.probe_event_roundtrip, tables.PROBE_EVENT_ROUNDTRIP_SQL),
     ("gamer_retention_weeks", curated.gamer_retention_weeks, curated.GAMER_RETENTION_WEEKS_SQL),
+    ("event_funnel", curated.event_funnel, curated.EVENT_FUNNEL_SQL),
 ]
 
 

@@ -73,3 +73,18 @@ def test_session_quantiles_are_within_rank_tolerance(spark, sf01):
             target = max(1, math.ceil(q * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_event_funnel_needs_the_order(spark):
+    from loglark.operators.sessions import event_funnel
+
+    t = dt.datetime(2025, 1, 6, 10, 0)
+    step = dt.timedelta(minutes=1)
+    rows = [
+        _row("a", "login", t), _row("a", "match_start", t + step), _row("a", "match_end", t + 2 * step),
+        _row("b", "match_start", t), _row("b", "login", t + step), _row("b", "match_end", t + 2 * step),
+        _row("c", "login", t), _row("c", "match_end", t + step), _row("c", "match_start", t + 2 * step),
+        _row("d", "match_start", t),
+    ]
+    got = event_funnel(spark.createDataFrame(rows, ENRICHED)).first()
+    assert (got.step1, got.step2, got.step3) == (3, 2, 1)

@@ -128,9 +128,11 @@ def _linked(gathered: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     with_text = gathered.select("hub", "id").join(texts.dropDuplicates(["id"]), "id").join(blocks, "hub")
     paired = with_text.select(
         "hub", "id", "text", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("hub", "id", "text", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    # One column names the pair of blocks; grouping by all three would leave a hub's blocks in one task.
+    place = F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other"))
     kind = gathered.schema["id"].dataType.simpleString()
-    return paired.groupBy("hub", "i", "j").applyInArrow(
+    return paired.select("id", "text", place.alias("place")).groupBy("place").applyInArrow(
         lambda group: _compare(group, size, percent), f"a {kind}, b {kind}"
     )
 

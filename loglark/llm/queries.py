@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglark.llm import byte_pairs, embedding_duplicates, near_duplicates, packing, quality_rules, secret_scan
+from loglark.llm import (
+    byte_pairs,
+    embedding_duplicates,
+    language,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_lines,
+    secret_scan,
+)
 from loglark.sources.tables import read_input
 
 
@@ -25,6 +34,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_input(spark, folder, "documents"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    documents = read_input(spark, folder, "documents")
+    model = language.fit(documents.select("text", F.col("lang").alias("language")))
+    return language.identified(documents, model)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without later copies of runs of three or more lines."""
+    documents = read_input(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeated_lines(documents)
+
+
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of equal label grouped by a cosine of 0.98 or more."""
     return embedding_duplicates.near_duplicate_vectors(read_input(spark, folder, "embeddings"))

@@ -57,15 +57,18 @@ class Words:
     ``bounds[i + 1]`` those of text ``i``; ``starts`` and ``ends`` are byte
     offsets into ``data``, the texts joined by single blanks, and
     ``offsets[i]`` is where text ``i`` begins there. None counts as empty.
+    Without ``hashed`` only ``data``, ``offsets`` and ``inside`` are there.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, hashed: bool = True):
         values = [x or b"" for x in texts.cast(pa.binary()).to_pylist()]
         raw = b" ".join(values) + b" "
         self.data = np.frombuffer(raw.lower() if lower else raw, dtype=np.uint8)
         sizes = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) + 1
         self.offsets = np.concatenate(([0], np.cumsum(sizes)))
         self.inside = ~_BLANKS[self.data]  # whether a byte belongs to a word
+        if not hashed:
+            return
         edges = np.diff(self.inside.view(np.int8), prepend=np.int8(0))
         self.starts = np.flatnonzero(edges == 1)
         self.ends = np.flatnonzero(edges == -1)

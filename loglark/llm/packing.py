@@ -78,7 +78,9 @@ def _table(vocabulary: str) -> TokenTable:
     tokenizer.no_padding()
 
     def encode(words: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+        # The library returns about a kilobyte per word beside the ids, so it gets few words at a time.
+        parts = (words[k : k + 2048] for k in range(0, len(words), 2048))
+        return [x.ids for part in parts for x in tokenizer.encode_batch(part, add_special_tokens=False)]
 
     return TokenTable(encode)
 
@@ -86,7 +88,7 @@ def _table(vocabulary: str) -> TokenTable:
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     table = _table(vocabulary)
     for batch in batches:
-        for part in slices(batch, "text", 1 << 22):
+        for part in slices(batch, "text", 1 << 21):
             texts = part.column("text").to_pylist()
             # White space separates words and leaves no token, so every word can be encoded by itself.
             ids, bounds = table.lookup([(x or "").replace("\n", " ").split(" ") for x in texts])

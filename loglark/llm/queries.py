@@ -20,6 +20,7 @@ from loglark.llm import (
     packing,
     quality_rules,
     repeated_lines,
+    repeated_passages,
     secret_scan,
 )
 from loglark.sources.tables import read_input
@@ -34,6 +35,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_input(spark, folder, "documents"))
 
 
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 or more words that several documents share."""
+    return repeated_passages.repeated_passages(read_input(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, from its text, its declared language and its source."""
     documents = read_input(spark, folder, "documents")

@@ -7,7 +7,7 @@ from itertools import chain
 
 import numpy as np
 
-WORDS_KEPT = 400_000  # per Python worker, about 100 MB
+WORDS_KEPT = 250_000  # per Python worker, about 60 MB
 
 
 class _Codes(dict):

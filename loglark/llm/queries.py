@@ -16,6 +16,7 @@ from loglark.llm import (
     byte_pairs,
     embedding_duplicates,
     language,
+    main_text,
     near_duplicates,
     packing,
     quality_rules,
@@ -81,6 +82,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed(read_input(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other page furniture."""
+    pages = read_input(spark, folder, "pages")
+    text = main_text.main_text(F.col("html"), main_text.fit(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document with digests of its ids and of the text they decode to."""
     path = vocabulary("byte_bpe_50k.json")

@@ -82,7 +82,7 @@ def _coder(vocabulary: str) -> BytePairCoder:
     return BytePairCoder(json.loads(vocabulary))
 
 
-def _letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file.
 
     Printable Latin-1 letters stand for themselves; the other bytes follow from U+0100 on.
@@ -94,7 +94,7 @@ def _letters() -> dict[str, int]:
 
 class BytePairCoder:
     def __init__(self, spec: dict):
-        letters, model = _letters(), spec["model"]
+        letters, model = byte_letters(), spec["model"]
         as_bytes = lambda token: bytes(letters[c] for c in token)
         self.special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
         self.ids = {as_bytes(token): k for token, k in model["vocab"].items() if token not in self.special}

@@ -10,8 +10,9 @@ depends on the number of length classes, not on the number of documents.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loglark.llm.byte_pairs import byte_letters
 from loglark.llm.links import stored
 from loglark.llm.tokens import TokenTable
 from loglark.llm.words import slices
 
+WORDS_KEPT = 250_000  # encoded words that a task remembers
 CLASS_WIDTH = 8  # tokens; remainders are planned as if rounded up to a multiple of this
 
 
@@ -71,27 +74,38 @@ def _shards(documents: DataFrame) -> int:
     return int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@lru_cache(maxsize=2)
-def _table(vocabulary: str) -> TokenTable:
+# Words of ASCII and common accented letters, and how the vocabulary's model splits them.
+PLAIN = re.compile(r"[\x21-\x7e\xc0-\xff]*")
+PLAIN_TEXT = re.compile(r"[\x00-\x7e\xc0-\xff]*")
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|[0-9]|(?:[^\w\s]|_)+")
+
+
+def _encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words. Plain words go straight to the model, which takes half the time of a full call."""
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model, letters = tokenizer.model, {byte: letter for letter, byte in byte_letters().items()}
+
+    def encode(word: str) -> list[int]:
+        if "<|" in word or not PLAIN.fullmatch(word):
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        return [k for part in PARTS.findall(word.lower()) for k in tokenized(part)]
 
-    def encode(words: list[str]) -> list[list[int]]:
-        # The library returns about a kilobyte per word beside the ids, so it gets few words at a time.
-        parts = (words[k : k + 2048] for k in range(0, len(words), 2048))
-        return [x.ids for part in parts for x in tokenizer.encode_batch(part, add_special_tokens=False)]
+    @lru_cache(maxsize=WORDS_KEPT)
+    def tokenized(part: str) -> list[int]:
+        return [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(letters))]
 
-    return TokenTable(encode)
+    return lambda words: [encode(x) for x in words]
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    table = _table(vocabulary)
+    table = TokenTable(_encoder(vocabulary), WORDS_KEPT)
     for batch in batches:
         for part in slices(batch, "text", 1 << 21):
             texts = part.column("text").to_pylist()
             # White space separates words and leaves no token, so every word can be encoded by itself.
-            ids, bounds = table.lookup([(x or "").replace("\n", " ").split(" ") for x in texts])
+            ids, bounds = table.lookup([_words(x or "") for x in texts])
             rows: list[tuple] = []
             for k, (a, b) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
                 own = np.append(ids[a:b], end_id).astype("<u4")
@@ -103,6 +117,13 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end
             yield pa.record_batch([part.column("id").take(rank), *columns], names=names)
 
 
+def _words(text: str) -> list[str]:
+    """The text cut at blanks and line ends, in lower case where that is the same letter by letter."""
+    if text.isascii() or PLAIN_TEXT.fullmatch(text):
+        text = text if "<|" in text else text.lower()
+    return text.replace("\n", " ").split(" ")
+
+
 def _numbered(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """The pieces with their ``rank`` (from 0) in their length class, and the size of each class.
 

@@ -50,7 +50,7 @@ def secret_spans(texts: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     patterns that suppress a whole candidate string of the last kind. NULL and
     empty texts have no secrets.
     """
-    harmless = re.compile("|".join(f"(?:{x})" for x in allowed)) if allowed else re.compile(r"(?!)")
+    harmless = _any(allowed)
 
     @F.arrow_udf(SPANS)
     def find(column: pa.Array) -> pa.Array:
@@ -62,24 +62,28 @@ def secret_spans(texts: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     return find(texts.cast("string"))
 
 
-def masked(texts: Column, spans: Column, by: str = "[secret]") -> Column:
-    """The texts with every span replaced; overlapping spans are replaced together."""
+def masked(texts: Column, by: str = "[secret]", allowed: Sequence[str] = ALLOWED) -> Column:
+    """The texts with every secret replaced; overlapping spans are replaced together. NULL stays NULL."""
+    harmless = _any(allowed)
 
     @F.arrow_udf("string")
-    def mask(column: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([_mask(x.as_py(), y.as_py(), by) for x, y in zip(column, found)], pa.string())
+    def mask(column: pa.Array) -> pa.Array:
+        texts = (x.as_py() for x in column)
+        return pa.array([x and _mask(x, _find(x, harmless), by) for x in texts], pa.string())
 
-    return mask(texts, spans)
+    return mask(texts.cast("string"))
 
 
-def _mask(text: str | None, spans: list[dict] | None, by: str) -> str | None:
-    if not text or not spans:
-        return text
+def _any(patterns: Sequence[str]) -> re.Pattern:
+    return re.compile("|".join(f"(?:{x})" for x in patterns) if patterns else r"(?!)")
+
+
+def _mask(text: str, spans: list[tuple[int, int, int]], by: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], by]
-        done = max(done, span["end"])
+    for start, _, end in spans:
+        if start >= done:
+            parts += [text[done:start], by]
+        done = max(done, end)
     return "".join(parts) + text[done:]
 
 

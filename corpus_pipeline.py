@@ -38,8 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace passwords, keys and other secrets in the texts."""
-    found = docs.withColumn("_spans", secret_scan.secret_spans(F.col("text")))
-    return _counted(found.withColumn("text", secret_scan.masked(F.col("text"), F.col("_spans"))).select(docs.columns))
+    return _counted(docs.withColumn("text", secret_scan.masked(F.col("text"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

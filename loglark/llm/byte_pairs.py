@@ -73,7 +73,7 @@ def _shared(spark: SparkSession, path: str):
 
 def _per_slice(column: pa.Array, work: Callable[[list[str]], pa.Array]) -> pa.Array:
     batch = pa.record_batch({"text": column})
-    parts = [work([x or "" for x in part.column(0).to_pylist()]) for part in slices(batch, "text", 1 << 21)]
+    parts = [work([x or "" for x in part.column(0).to_pylist()]) for part in slices(batch, "text", 1 << 20)]
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 

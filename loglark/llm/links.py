@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from loglark.session import shared_root
 
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000  # rows that go to Python at once; with whole texts Spark's default takes ten times the memory
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the cluster's shared checkpoint folder."""
     spark: SparkSession = df.sparkSession
     root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint()
+    before = spark.conf.get(BATCH)
+    spark.conf.set(BATCH, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(BATCH, before)
 
 
 def components(links: DataFrame) -> DataFrame:

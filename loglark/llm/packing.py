@@ -102,7 +102,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     table = TokenTable(_encoder(vocabulary), WORDS_KEPT)
     for batch in batches:
-        for part in slices(batch, "text", 1 << 21):
+        for part in slices(batch, "text", 1 << 20):
             texts = part.column("text").to_pylist()
             # White space separates words and leaves no token, so every word can be encoded by itself.
             ids, bounds = table.lookup([_words(x or "") for x in texts])

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20  # text handled at once; the working arrays take about 60 times this
+SLICE_BYTES = 1 << 18  # text handled at once; the working arrays take about 60 times this
 
 _BLANKS = np.zeros(256, dtype=bool)
 _BLANKS[[0x20, *range(0x09, 0x0E)]] = True

@@ -52,7 +52,8 @@ def encoded(texts: Column, vocabulary: str, spark: SparkSession) -> Column:
     def encode(column: pa.Array) -> pa.Array:
         return _per_slice(column, _coder(shared.value).encode)
 
-    return encode(texts.cast("string"))
+    # Else Spark may encode once for each use of the column.
+    return encode.asNondeterministic()(texts.cast("string"))
 
 
 def decoded(ids: Column, vocabulary: str, spark: SparkSession) -> Column:

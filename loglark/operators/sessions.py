@@ -202,19 +202,19 @@ def session_length_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Data
 def country_moves(enriched: DataFrame) -> DataFrame:
     """Events whose country differs from the gamer's previous event.
 
-    Input rows need a gamer and a country; exact repeats count once and
-    events matching more than one range are left out. Rows are ordered by UTC
+    Events need a gamer and a country; exact repeats count once and events
+    matching more than one range, with or without country, are left out. Rows are ordered by UTC
     time, event name and address. Everything after one shuffle on (gamer,
     hour) reuses it: repeats and an event's rows share gamer and hour.
     """
     rows = (
-        enriched.where(F.col("gamer_name").isNotNull() & F.col("country").isNotNull())
+        enriched.where(F.col("gamer_name").isNotNull())
         .withColumn(SEGMENT, hour_segment("game_event_utc"))
         .repartition("gamer_name", SEGMENT)
         .distinct()
     )
     event = Window.partitionBy("gamer_name", SEGMENT, "ip_address", "game_event_name", "game_event_utc")
-    rows = rows.withColumn("_ranges", F.count(F.lit(1)).over(event)).where(F.col("_ranges") == 1).drop("_ranges")
+    rows = rows.withColumn("_ranges", F.count(F.lit(1)).over(event)).where((F.col("_ranges") == 1) & F.col("country").isNotNull()).drop("_ranges")
     ordered = with_next(
         rows,
         "gamer_name",

@@ -126,8 +126,8 @@ FROM ({SESSION_LENGTHS_SQL}) AS s GROUP BY 1, 2
 
 GAMER_COUNTRY_MOVES_SQL = f"""
 WITH e AS (SELECT DISTINCT * FROM ({ENRICHED_EVENTS_SQL}) AS x
-           WHERE gamer_name IS NOT NULL AND country IS NOT NULL),
-s AS (SELECT * FROM e WHERE (ip_address, gamer_name, game_event_name, game_event_utc) IN (
+           WHERE gamer_name IS NOT NULL),
+s AS (SELECT * FROM e WHERE country IS NOT NULL AND (ip_address, gamer_name, game_event_name, game_event_utc) IN (
         SELECT (ip_address, gamer_name, game_event_name, game_event_utc) FROM e
         GROUP BY ip_address, gamer_name, game_event_name, game_event_utc HAVING count(*) = 1)),
 n AS (SELECT *, lead(country) OVER w AS next_country, lead(game_event_utc) OVER w AS next_utc

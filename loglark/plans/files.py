@@ -143,30 +143,38 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def late_event_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC landing date: files, records, records that arrived more than a
     day after their event time, and that share. Records without a usable
-    time count as records but never as late."""
+    time count as records but never as late. Files without records count as
+    files; the share of a date without records is NULL."""
     configure(spark)
     files = tables.log_files(spark, folder)
     records = file_records(files.select("file_name", "landed_at", "body"), keep=("file_name", "landed_at"))
     fields = document_fields(records.withColumnRenamed("record", "raw_log"), keep=("file_name", "landed_at"))
     late = (F.unix_micros("landed_at") - F.unix_micros(F.col("datetime_iso8601").cast("timestamp"))) > 86_400_000_000
-    daily = fields.groupBy(F.to_date("landed_at").alias("landing_date")).agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(late, 1)).alias("late_records"),
+    date = F.to_date("landed_at").alias("landing_date")
+    landed = files.groupBy(date).agg(F.count(F.lit(1)).alias("files"))
+    daily = fields.groupBy(date).agg(
+        F.count(F.lit(1)).alias("records"), F.count(F.when(late, 1)).alias("late_records")
+    )
+    return landed.join(daily, "landing_date", "left").select(
+        "landing_date",
+        "files",
+        F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("late_records", F.lit(0)).alias("late_records"),
+        (F.col("late_records") / F.col("records")).alias("late_share"),
     )
-    return daily.withColumn("late_share", F.col("late_records") / F.col("records"))
 
 
 def approx_daily_active_gamers(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Per UTC day: exact event count and an HLL sketch estimate of distinct
     gamers over both feeds. Sketches combine map-side, so the cost does not
     depend on how many events a gamer or a day has; with ``lg_config_k=14``
-    the relative error is about 0.8%, and small counts are exact."""
+    the relative error is about 0.8%, and small counts are exact. Handles get
+    a prefix because a sketch ignores empty texts."""
     fields = document_fields(all_documents(spark, folder))
     events = fields.where(F.col("user_login").isNotNull() & F.col("datetime_iso8601").isNotNull())
     daily = events.groupBy(F.to_date("datetime_iso8601").alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_agg("user_login", lg_config_k).alias("_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("="), "user_login"), lg_config_k).alias("_sketch"),
     )
     return daily.select("event_date", "events", F.hll_sketch_estimate("_sketch").alias("gamers"))
 
@@ -261,14 +269,17 @@ GROUP BY file_name, landed_at HAVING max(t) IS NOT NULL
 TYPED_LINEAGE_LOAD_SQL = TYPED_RECORDS_SQL
 
 LATE_EVENT_SHARE_SQL = f"""
-SELECT CAST(landed_at AS DATE) AS landing_date, count(DISTINCT file_name) AS files, count(*) AS records,
+SELECT landing_date, files, coalesce(records, 0) AS records, coalesce(late_records, 0) AS late_records, late_share
+FROM (SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS files FROM log_files GROUP BY 1) AS f
+LEFT JOIN (
+SELECT CAST(landed_at AS DATE) AS landing_date, count(*) AS records,
        count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(timezone('UTC', t)) > 86400000000) AS late_records,
        count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(timezone('UTC', t)) > 86400000000) / count(*)
          AS late_share
 FROM (SELECT file_name, landed_at,
              {EVENT_TIME_SQL.format(t="json_extract_string(record, '$.datetime_iso8601')")} AS t
       FROM ({LANDED_RECORDS_SQL}) AS r) AS x
-GROUP BY 1
+GROUP BY 1) AS d USING (landing_date)
 """
 
 RECONCILE_LAYER_COUNTS_SQL = f"""

@@ -14,17 +14,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the pipeline is tuned for. Adaptive execution coalesces small
-# shuffle partitions and splits skewed join partitions at run time. A
-# micro-batch of landed files names every file explicitly; listing them
-# takes one task per file up to the listing parallelism, so it is capped to
-# keep listing jobs from turning into thousands of one-file tasks.
+# shuffle partitions and splits skewed join partitions at run time.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 
@@ -43,6 +39,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="loglark-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -12,7 +12,7 @@ small files are handled as rows of one DataFrame, in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.storage import _fs
@@ -54,6 +54,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(hpath).toString()).rstrip("/")
 
 
+def decoded_path(path: Column) -> Column:
+    """A file's path as it is listed; file metadata has it percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _relative(path_col, root: str):
     return F.substring(path_col, len(root) + 2, 1 << 20)
 
@@ -92,7 +97,7 @@ def read_stage(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
         .option("recursiveFileLookup", "true")
         .load(_load_path(folder, prefix))
         .select(
-            _relative(F.col("_metadata.file_path"), root).alias("file_name"),
+            _relative(decoded_path(F.col("_metadata.file_path")), root).alias("file_name"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("body"),
         )

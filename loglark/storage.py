@@ -75,19 +75,25 @@ class Table:
         self.derive = derive or (lambda df: df)
 
     # -- versions ---------------------------------------------------------
+    def _versions(self) -> list[int]:
+        """All version numbers, newest first, those of unfinished writes included."""
+        found = (_VERSION.match(name) for name in list_names(self.spark, self.root))
+        return sorted((int(m.group(1)) for m in found if m), reverse=True)
+
     def current_version(self) -> int | None:
-        versions = []
-        for name in list_names(self.spark, self.root):
-            match = _VERSION.match(name)
-            if match and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                versions.append(int(match.group(1)))
-        return max(versions) if versions else None
+        """The newest version that was written to its end."""
+        done = (v for v in self._versions() if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS"))
+        return next(done, None)
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
 
     def _write(self, df: DataFrame, version: int, mode: str) -> None:
-        writer = df.select(*self.schema.fieldNames(), *self.partition_by).write.mode(mode)
+        rows = df.select(*self.schema.fieldNames(), *self.partition_by)
+        if self.partition_by:
+            # Else every task writes a file into every partition; large partitions are split again.
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode(mode)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._version_path(version))
@@ -125,7 +131,7 @@ class Table:
     def replace(self, df: DataFrame) -> None:
         """Make ``df`` the table's contents as a new version (never version 1,
         which is reserved for appends on top of the base)."""
-        version = max(self.current_version() or 0, 1)
+        version = max([1, *self._versions()])  # a killed write keeps its number
         self._write(self.derive(df), version + 1, "errorifexists")
 
     def truncate(self) -> None:
@@ -137,22 +143,6 @@ class Table:
         kept = self.read().where(~F.coalesce(predicate, F.lit(False)))
         self.replace(kept)
 
-    def compact(self, files_per_partition: int = 1) -> None:
-        """Rewrite the current rows as a new version with fewer files.
-
-        Frequent small appends (for example a merge per micro-batch) leave
-        many small files; this writes them again, at most
-        ``files_per_partition`` files per partition value, without removing
-        the earlier version.
-        """
-        rows = self.derive(self.read())
-        if self.partition_by:
-            salt = F.pmod(F.xxhash64(*self.schema.fieldNames()), F.lit(files_per_partition))
-            rows = rows.repartition(*self.partition_by, salt)
-        else:
-            rows = rows.coalesce(files_per_partition)
-        self._write(rows, max(self.current_version() or 0, 1) + 1, "errorifexists")
-
     def snapshot(self, root: str) -> Table:
         """Copy the current rows to a new table that later changes do not touch."""
         backup = Table(self.spark, root, self.schema, self.partition_by, derive=self.derive)
@@ -187,8 +177,8 @@ class BatchTable:
 
     def write_batch(self, df: DataFrame, batch: int, files: int | None = None) -> None:
         out = df.select(*self.schema.fieldNames())
-        if files is not None:
-            out = out.coalesce(files)
+        # Either way the rows are made in parallel and only then gathered.
+        out = out.hint("rebalance") if files is None else out.repartition(files)
         out.write.mode("errorifexists").parquet(f"{self.root}/load_batch={batch}")
 
     def full_schema(self) -> StructType:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglark.sources.landed import qualified
+from loglark.sources.landed import decoded_path, qualified
 from loglark.sources.lineage import TypedStore
 
 
@@ -29,7 +29,7 @@ def landed_files_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select(
-        F.substring(F.col("_metadata.file_path"), len(root) + 2, 1 << 20).alias("file_name"),
+        F.substring(decoded_path(F.col("_metadata.file_path")), len(root) + 2, 1 << 20).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )

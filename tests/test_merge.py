@@ -1,11 +1,13 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loglark.operators.merge import first_per_key, merge_insert_only, new_rows
 from loglark.schemas import ENRICHED
 from loglark.session import run_folder
 from loglark.sources.tables import EnrichedTable
+from loglark.storage import Table
 
 T = dt.datetime(2025, 1, 1, 10, 0, 0)
 
@@ -91,11 +93,13 @@ def test_batch_merge_reads_only_its_months(spark):
     assert [r.gamer_name for r in current.collect()] == ["a"]
 
 
-def test_compact_keeps_rows(spark):
-    table = EnrichedTable(spark, run_folder(spark, "test_compact") + "/t")
-    for i in range(3):
-        table.append(_df(spark, [_row(f"g{i}", "login", T), _row(f"h{i}", "login", dt.datetime(2025, 5, 1))]))
-    before = sorted(tuple(r) for r in table.read().collect())
-    table.compact()
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    assert table.current_version() == 2
+def test_killed_replace_does_not_block_the_next(spark):
+    root = run_folder(spark, "test_killed") + "/t"
+    table = Table(spark, root, StructType([StructField("x", LongType())]))
+    table.replace(spark.range(3).toDF("x"))
+    spark.range(9).toDF("x").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/version=000003"
+    )
+    assert table.count() == 3
+    table.replace(spark.range(5).toDF("x"))
+    assert table.count() == 5

@@ -26,7 +26,8 @@ from loglark.llm.links import stored
 from loglark.llm.tokens import TokenTable
 from loglark.llm.words import slices
 
-WORDS_KEPT = 250_000  # encoded words that a task remembers
+WORDS_KEPT = 150_000  # encoded words that a task remembers
+PARTS_KEPT = 30_000  # encoded parts of words; a part takes several times the memory of a word
 CLASS_WIDTH = 8  # tokens; remainders are planned as if rounded up to a multiple of this
 
 
@@ -92,7 +93,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
             return tokenizer.encode(word, add_special_tokens=False).ids
         return [k for part in PARTS.findall(word.lower()) for k in tokenized(part)]
 
-    @lru_cache(maxsize=WORDS_KEPT)
+    @lru_cache(maxsize=PARTS_KEPT)
     def tokenized(part: str) -> list[int]:
         return [token.id for token in model.tokenize(part.encode().decode("latin-1").translate(letters))]
 
@@ -102,7 +103,7 @@ def _encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id: int) -> Iterator[pa.RecordBatch]:
     table = TokenTable(_encoder(vocabulary), WORDS_KEPT)
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", 1 << 19):
             texts = part.column("text").to_pylist()
             # White space separates words and leaves no token, so every word can be encoded by itself.
             ids, bounds = table.lookup([_words(x or "") for x in texts])

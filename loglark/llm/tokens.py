@@ -11,10 +11,15 @@ WORDS_KEPT = 250_000  # per Python worker, about 60 MB
 
 
 class _Codes(dict):
-    """Numbers words in the order in which they are first asked for."""
+    """Numbers words in the order in which they are first asked for; ``new`` lists those not encoded yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         code = self[word] = len(self)
+        self.new.append(word)
         return code
 
 
@@ -39,11 +44,11 @@ class TokenTable:
         """The ids of all texts, each given as its words, in a row, and the place where each text begins."""
         if len(self.codes) > self.most:
             self._empty()
-        known = len(self.codes)
         counts = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
-        if len(self.codes) > known:
-            self._add(list(self.codes)[known:])
+        if self.codes.new:
+            self._add(self.codes.new)
+            self.codes.new = []
         starts = self.ends[codes]
         sizes = self.ends[codes + 1] - starts
         before = np.concatenate(([0], np.cumsum(sizes)))

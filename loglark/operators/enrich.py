@@ -41,9 +41,17 @@ def geolocate(
 
 
 def localise(geolocated: DataFrame, utc_col: str, zone_col: str = "timezone") -> DataFrame:
-    """Adds local wall time, weekday and time-of-day label in each row's zone."""
+    """Adds local wall time, weekday and time-of-day label in each row's zone.
+
+    The optimizer would move later filters on these columns, which need both
+    the event and its range, into the range join's condition, where they run
+    for every candidate range of a block before the cheap bound check. The
+    local time therefore comes from a one-row generator: such filters stay
+    after the join, while filters on event columns still reach the scan.
+    """
+    local = to_local_time(F.col(utc_col), F.col(zone_col))
     return (
-        geolocated.withColumn("game_event_ltz", to_local_time(F.col(utc_col), F.col(zone_col)))
+        geolocated.select("*", F.inline(F.array(F.struct(local.alias("game_event_ltz")))))
         .withColumn("dow_name", day_name(F.col("game_event_ltz")))
         .withColumn("tod_name", time_of_day(F.hour(F.col("game_event_ltz"))))
     )
@@ -103,7 +111,10 @@ def unmatched_events(view: DataFrame, ranges: DataFrame, broadcast: bool | None
         broadcast=broadcast,
     )
     coverage = hits.groupBy("ip_int").agg(F.max(F.col("timezone").isNotNull()).alias("has_zone"))
-    joined = rows.join(coverage, "ip_int", "left")
+    # Rows without a valid address get one of many negative keys, which match
+    # nothing, so that they do not all meet in one task.
+    spread = F.coalesce("ip_int", -1 - F.pmod(F.xxhash64("user_login", "datetime_iso8601"), F.lit(1 << 20)))
+    joined = rows.withColumn("_key", spread).join(coverage.withColumnRenamed("ip_int", "_key"), "_key", "left")
     reason = (
         F.when(F.col("ip_int").isNull(), "bad_address")
         .when(F.col("datetime_iso8601").isNull(), "bad_time")

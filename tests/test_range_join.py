@@ -73,3 +73,12 @@ def test_broadcast_limit_from_session(spark):
         spark.conf.unset("loglark.rangeJoin.broadcastRows")
     plan = _join(spark)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" in plan
+
+
+def test_only_event_filters_move_below_the_join(spark, sf01):
+    ranges = spark.read.parquet(os.path.join(sf01, "ip_ranges.parquet"))
+    view = raw_logs_view(spark.read.parquet(os.path.join(sf01, "game_logs.parquet")))
+    rows = enrich_logs(view, ranges).where("gamer_name LIKE '%_wraith' AND dow_name = 'Sat'")
+    above, below = rows._jdf.queryExecution().optimizedPlan().toString().split("Join Inner", 1)
+    assert "_wraith" in below and "_wraith" not in above
+    assert "Sat)" in above and "Sat)" not in below

@@ -133,7 +133,10 @@ def weekly_retention(enriched: DataFrame) -> DataFrame:
     return active.groupBy("cohort_week", offset.alias("week_offset")).agg(F.count(F.lit(1)).alias("gamers"))
 
 
-def event_funnel(enriched: DataFrame, steps: Sequence[str] = ("login", "match_start", "match_end")) -> DataFrame:
+FUNNEL_STEPS = ("login", "match_start", "match_end")
+
+
+def event_funnel(enriched: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) -> DataFrame:
     """Per UTC date: gamers who did each of ``steps`` in order that day.
 
     A gamer reaches step k when an event of that name follows (strictly

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from loglark.operators import sessions as S
@@ -22,6 +23,10 @@ SESSION_LENGTHS = _schema(
 
 SESSION_BUCKETS = _schema(("session_bucket", StringType()), ("tod_name", StringType()), ("sessions", LongType()))
 
+STEP_EVENTS = _schema(
+    ("gamer_name", StringType()), ("game_event_name", StringType()), ("game_event_utc", TimestampNTZType())
+)
+
 
 def enhanced_layer(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """The enriched events, stored once in this run's enhanced layer and read
@@ -75,8 +80,14 @@ def gamer_retention_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC date: gamers who logged in, then started a match, then ended a
-    match that day (``logins``, ``match_starts``, ``match_ends``)."""
-    funnel = S.event_funnel(enriched_events(spark, folder))
+    match that day (``logins``, ``match_starts``, ``match_ends``).
+
+    Each step reads the events again, so the few that matter are stored first.
+    """
+    table = Table(spark, f"{start(spark, 'event_funnel')}/curated/step_events", STEP_EVENTS)
+    events = enriched_events(spark, folder).where(F.col("game_event_name").isin(*S.FUNNEL_STEPS))
+    table.replace(events.select(*STEP_EVENTS.names))
+    funnel = S.event_funnel(table.read())
     return funnel.select(
         "event_date",
         funnel["step1"].alias("logins"),

@@ -95,7 +95,11 @@ def address_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     ranges = tables.ip_ranges(spark, folder).select("start_ip_int", "end_ip_int")
     covered = range_join(addresses, ranges, "ip_int", "start_ip_int", "end_ip_int").select("ip_int").distinct()
     covered = covered.withColumn("in_range", F.lit(True))
+    # Counted per address before the join: documents without a valid address
+    # share the NULL key and would otherwise all meet in one task.
+    docs = docs.groupBy("ip", "has_key", "ip_int").agg(F.count(F.lit(1)).alias("n"))
     labelled = docs.join(covered, "ip_int", "left").select(
+        "n",
         F.when(F.col("ip").isNull() & ~F.col("has_key"), "missing")
         .when(F.col("ip").isNull(), "null")
         .when(F.col("ip") == "", "empty")
@@ -103,9 +107,9 @@ def address_quality_report(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("ip_int").isNull(), "malformed")
         .when(F.col("in_range").isNull(), "unmatched")
         .otherwise("matched")
-        .alias("category")
+        .alias("category"),
     )
-    counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
+    counts = labelled.groupBy("category").agg(F.sum("n").alias("docs"))
     # At most seven category rows, so a window over all of them is cheap.
     total = F.sum("docs").over(Window.partitionBy())
     return counts.select("category", "docs", (F.col("docs") / total).alias("share"))

@@ -19,7 +19,7 @@ MOST_BROADCAST = 1_000_000  # ids, about 16 MB
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text is in no known language or has no letters."""
+    """Drop documents whose text has no letters or is noise in every language it could be in."""
     model = language.fit(docs.select("text", F.col("lang").alias("language")))
     return _without(docs, language.identified(docs, model).filter("NOT kept"))
 

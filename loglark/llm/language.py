@@ -10,6 +10,7 @@ follows its surroundings.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from loglark.llm.words import Words, slices
 
 BUCKETS = 1 << 16
 SAMPLE = 1000  # labelled rows per language that the text model is fitted on
+ENOUGH = 10  # labelled rows that make a language known, however large the others are
 WEIGHT = 60.0  # a text counts as at most this many independent letter triples
 TRUST = 0.9  # probability that a declared language or an address suffix is right
 SMOOTHING = 20.0  # pages that a host's surroundings count for
@@ -61,12 +63,13 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> TextModel:
     """Fit the text model on rows of ``text`` and ``language``.
 
     About ``sample`` rows of each language are used, chosen by a hash of the
-    text, so the fit costs the same for any corpus. Languages with less than a
-    hundredth of the rows of the largest are noise and left out.
+    text, so the fit costs the same for any corpus. A language is left out as
+    noise only if it has fewer than ``ENOUGH`` rows and also less than a
+    hundredth of the rows of the largest.
     """
     labelled = labelled.filter("text IS NOT NULL AND language IS NOT NULL")
     sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(x for x, n in sizes.items() if 100 * n >= max(sizes.values()))
+    languages = sorted(x for x, n in sizes.items() if n >= ENOUGH or 100 * n >= max(sizes.values()))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / sizes[k]))]) if languages else None
     counts = np.zeros((len(languages), BUCKETS))
     if languages:
@@ -108,25 +111,30 @@ def identified(
     Returns one row per document: the id, ``language``, ``probability``,
     ``text_language`` (by the text alone) and ``kept``. A document is rejected,
     with the language ``und``, if it has no letters, or if its text is less
-    likely in every known language than letters drawn at random. Declared
-    languages are compared by their first part (``en`` for ``en-GB``). A missing
-    or unknown declaration, host or suffix is no evidence. Rows that repeat an
-    id are judged each. Other columns are ignored.
+    likely in every known language than letters drawn at random. Such a text is
+    kept, with its declared language, if the model does not know that language
+    and so cannot judge it; a model without any language rejects only texts
+    without letters. Declared languages are compared by their first part (``en``
+    for ``en-GB``). A missing or unknown declaration, host or suffix is no
+    evidence. Rows that repeat an id are judged each. Other columns are ignored.
     """
     languages = model.languages
+    declared = F.lower(F.regexp_extract(F.col(declared_column).cast("string"), r"^\w+", 0))
     if not languages:
+        lettered = F.coalesce(F.col(text_column).cast("string").rlike(r"[A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+        stated = lettered & F.coalesce(declared != "", F.lit(False))
         return documents.select(
             id_column,
-            F.lit("und").alias("language"),
-            F.lit(0.0).alias("probability"),
+            F.when(stated, declared).otherwise("und").alias("language"),
+            F.when(stated, TRUST).otherwise(0.0).alias("probability"),
             F.lit("und").alias("text_language"),
-            F.lit(False).alias("kept"),
+            lettered.alias("kept"),
         )
     host = F.lower(F.regexp_extract(F.col(host_column).cast("string"), r"^(?:\w+://)?([^/:?#]+)", 1))
     scored = stored(
         documents.select(
             F.col(id_column).alias("id"),
-            F.lower(F.regexp_extract(F.col(declared_column).cast("string"), r"^\w+", 0)).alias("declared"),
+            declared.alias("declared"),
             host.alias("host"),
             F.regexp_extract(host, r"\.([a-z]+)$", 1).alias("suffix"),
             _scores(F.col(text_column).cast("string"), model).alias("text"),
@@ -150,12 +158,16 @@ def identified(
     fused = scored.join(priors, ["host", "suffix"], "left").withColumn("evidence", evidence)
     top = F.array_max("evidence")
     total = F.aggregate("evidence", F.lit(0.0), lambda sum_, x: sum_ + F.exp(x - top))
+    judged = {re.match(r"\w*", x.lower())[0] for x in languages}
+    unjudged = (F.col("text.triples") > 0) & (F.col("declared") != "") & ~F.col("declared").isin(*judged)
+    unjudged = F.coalesce(unjudged, F.lit(False))
+    best = F.when(F.col("readable"), _best(F.col("evidence"), languages)).when(unjudged, F.col("declared"))
     return fused.select(
         F.col("id").alias(id_column),
-        F.when(F.col("readable"), _best(F.col("evidence"), languages)).otherwise("und").alias("language"),
-        F.when(F.col("readable"), 1 / total).otherwise(0.0).alias("probability"),
+        best.otherwise("und").alias("language"),
+        F.when(F.col("readable"), 1 / total).when(unjudged, TRUST).otherwise(0.0).alias("probability"),
         F.when(F.col("readable"), F.col("text_best")).otherwise("und").alias("text_language"),
-        F.col("readable").alias("kept"),
+        (F.col("readable") | unjudged).alias("kept"),
     )
 
 

@@ -49,7 +49,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without later copies of runs of three or more lines."""
+    """All documents without later copies of runs of three or more lines, or of 50 or more words."""
     documents = read_input(spark, folder, "documents").select("doc_id", "text")
     return repeated_lines.without_repeated_lines(documents)
 

@@ -35,10 +35,13 @@ LIMITS = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.1),
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"[^0-9]*",  # words, paths and identifiers without any digit
-    r"[a-z]+([/_=-]+[a-z0-9]+)+",  # slugs and lower-case paths
     r"(?i:.*(example|placeholder|x{6}|0{8}|1234567).*)",
 )
 
+# Slugs and lower-case paths: joined words look random together, so each part is judged alone.
+SLUG = re.compile(r"[a-z]+([/_=-]+[a-z0-9]+)+")
+PART = re.compile(r"[a-z0-9]+")
+
 
 def secret_spans(texts: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     """All secrets of a text column as ``array<struct<kind, start, end>>``, by start, then kind.
@@ -47,8 +50,9 @@ def secret_spans(texts: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     (a named password, token or key with 6 or more characters), ``access``
     (access key ids), ``hex`` (24 or more hex digits) and ``entropy``.
     An entropy span never overlaps a span of another kind. ``allowed`` holds
-    patterns that suppress a whole candidate string of the last kind. NULL and
-    empty texts have no secrets.
+    patterns that suppress a whole candidate string of the last kind; of slugs
+    and lower-case paths only the parts that look random by themselves are
+    secrets. NULL and empty texts have no secrets.
     """
     harmless = _any(allowed)
 
@@ -99,7 +103,10 @@ def _find(text: str, harmless: re.Pattern) -> list[tuple[int, int, int]]:
             at += 1
         if at < len(taken) and taken[at][0] < end or harmless.fullmatch(text, start, end):
             continue
-        found += [(start + a, 3, start + b) for a, b in random_parts(m[0])]
+        if SLUG.fullmatch(text, start, end):
+            found += [(x.start(), 3, x.end()) for x in PART.finditer(text, start, end) if random_parts(x[0])]
+        else:
+            found += [(start + a, 3, start + b) for a, b in random_parts(m[0])]
     return sorted(found)
 
 

@@ -28,7 +28,7 @@ BREAKING = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody "
     "td tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("head script style template noscript svg iframe object".split())
+HIDDEN = frozenset("title script style template noscript svg iframe object".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = re.compile(r"article|main|content|post|entry|story|body-?text")
 OTHER = re.compile(

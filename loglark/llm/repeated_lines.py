@@ -112,7 +112,13 @@ def _later_copies(ranked: DataFrame, depth: int) -> DataFrame:
     ranked = ranked.filter(F.col("enough") <= depth)
     earliest = ranked.groupBy("rank").agg(F.min(F.struct("id", "name", "place")).alias("earliest"))
     copies = ranked.join(earliest, "rank").filter(F.struct("id", "name", "place") != F.col("earliest"))
-    return copies.select("id", "name", F.explode(F.sequence("place", F.col("place") + (depth - 1))).alias("place"))
+    lines = F.explode(F.sequence("place", F.col("place") + (depth - 1))).alias("place")
+    first = F.struct("id", "name") == F.struct("earliest.id", "earliest.name")  # a copy may overlap the first one
+    return (
+        copies.select("id", "name", lines, F.when(first, F.col("earliest.place") + (depth - 1)).alias("kept"))
+        .filter("kept IS NULL OR place > kept")
+        .drop("kept")
+    )
 
 
 def _ranked(suffixes: DataFrame) -> DataFrame:

@@ -23,9 +23,23 @@ from loglark.llm import (
     repeated_lines,
     repeated_passages,
     secret_scan,
+    token_alignment,
+    url_filter,
 )
+from loglark.session import run_folder
 from loglark.sources.tables import read_input
 
+# Which pages are wanted: host, the beginning of the path, and the verdict.
+ADDRESS_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+# Words that mark the host of a page without a rule as unwanted.
+BLOCKED_WORDS = ["ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx"]
+
 
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -110,3 +124,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("base_failed", ~passed).withColumn(
         "kept", passed & quality_rules.passes(F.col("failed"), "v1")
     )
+
+
+def page_address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is wanted, and by which rule."""
+    rules = url_filter.save_rules(spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string"))
+    words = url_filter.save_words(spark.createDataFrame([(x,) for x in BLOCKED_WORDS], "word string"))
+    pages = read_input(spark, folder, "pages")
+    return pages.select("page_id", url_filter.judged(F.col("url"), rules, words).alias("found")).select("page_id", "found.*")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers cut every document: shared ends, links between their tokens, and how common these are."""
+    documents = read_input(spark, folder, "documents")
+    paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    groups = documents.select("doc_id", token_alignment.aligned(F.col("text"), *paths, spark).alias("groups"))
+    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, x: n + F.size(x[side]))
+    found = groups.select(
+        "doc_id",
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.when(F.size("groups") > 0, F.sha2(_written(F.col("groups")), 256)).otherwise("").alias("groups_sha256"),
+        token_alignment.links(F.col("groups")).alias("links"),
+    )
+    # The links are read twice, to count them in all documents and to score each document by these counts.
+    path = f"{run_folder(spark, 'token-links')}/links"
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    score = token_alignment.scored(F.col("links"), token_alignment.link_counts(found))
+    return found.withColumn("n_links", F.size("links").cast("long")).withColumn("score", score).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "score.*", "groups_sha256"
+    )
+
+
+def _written(groups: Column) -> Column:
+    """Groups as text: ids joined by commas, A and B by ``|``, groups by ``;``."""
+    ids = lambda x: F.array_join(x.cast("array<string>"), ",")
+    return F.array_join(F.transform(groups, lambda x: F.concat(ids(x["a"]), F.lit("|"), ids(x["b"]))), ";")

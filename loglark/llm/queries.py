@@ -138,27 +138,19 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How two public tokenizers cut every document: shared ends, links between their tokens, and how common these are."""
     documents = read_input(spark, folder, "documents")
     paths = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
-    groups = documents.select("doc_id", token_alignment.aligned(F.col("text"), *paths, spark).alias("groups"))
-    tokens = lambda side: F.aggregate("groups", F.lit(0).cast("long"), lambda n, x: n + F.size(x[side]))
-    found = groups.select(
+    found = documents.select("doc_id", token_alignment.aligned(F.col("text"), *paths, spark).alias("found")).select(
         "doc_id",
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.when(F.size("groups") > 0, F.sha2(_written(F.col("groups")), 256)).otherwise("").alias("groups_sha256"),
-        token_alignment.links(F.col("groups")).alias("links"),
+        "found.n_a",
+        "found.n_b",
+        F.when(F.col("found.groups") != "", F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
+        "found.links",
     )
     # The links are read twice, to count them in all documents and to score each document by these counts.
     path = f"{run_folder(spark, 'token-links')}/links"
     found.write.parquet(path)
     found = spark.read.parquet(path)
     score = token_alignment.scored(F.col("links"), token_alignment.link_counts(found))
-    return found.withColumn("n_links", F.size("links").cast("long")).withColumn("score", score).select(
+    links = F.size("links").cast("long")  # one for each group
+    return found.select("doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), score.alias("score"), "groups_sha256").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "score.*", "groups_sha256"
     )
-
-
-def _written(groups: Column) -> Column:
-    """Groups as text: ids joined by commas, A and B by ``|``, groups by ``;``."""
-    ids = lambda x: F.array_join(x.cast("array<string>"), ",")
-    return F.array_join(F.transform(groups, lambda x: F.concat(ids(x["a"]), F.lit("|"), ids(x["b"]))), ";")

@@ -13,8 +13,8 @@ The ranks of common ends in both lists cut the tokens into groups.
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -28,9 +28,10 @@ from tokenizers import Tokenizer
 from loglark.llm.byte_pairs import byte_letters
 from loglark.llm.words import slices
 
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
+ALIGNMENT = "struct<n_a: long, n_b: long, groups: string, links: array<struct<a: int, b: int>>>"
 STRETCHES_KEPT = 150_000  # per Python worker
 LETTERS_KEPT = 10_000_000  # in these stretches
+ENCODED_AT_ONCE = 10_000  # stretches; the library takes about 1 KB for each
 
 # Neither tokenizer has a token that goes on over a blank after another letter,
 # so a text may be cut there, and equal stretches are aligned only once.
@@ -38,28 +39,34 @@ STRETCH = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
 
 
 def aligned(texts: Column, vocabulary_a: str, model_b: str, spark: SparkSession) -> Column:
-    """The groups of a text column: an array of structs with the ids ``a`` and ``b`` of each group.
+    """The alignment of a text column as a struct.
+
+    ``n_a`` and ``n_b`` count the tokens. ``groups`` lists the ids of each
+    group, as in ``1,2|3;4|5,6``: commas between ids, ``|`` between A and B,
+    ``;`` between groups (see ``id_lists``). ``links`` has the pairs of tokens
+    that end together, the last two of each group.
 
     A text that is NULL or empty, or whose tokens of B do not spell it (as when
-    it holds U+2581, which B uses for a blank), has no groups. Strings of
+    it holds U+2581, which B uses for a blank), has no tokens. Strings of
     special tokens count as plain text. The paths are those of files on the
     machine that runs this program; their contents are sent to the executors.
     """
     with open(vocabulary_a, encoding="utf-8") as a, open(model_b, "rb") as b:
         shared = spark.sparkContext.broadcast((a.read(), b.read()))
 
-    @F.arrow_udf(GROUPS)
+    @F.arrow_udf(ALIGNMENT)
     def align(column: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": column})
-        parts = [_aligner(*shared.value).groups(x.column(0).to_pylist()) for x in slices(batch, "text", 1 << 20)]
-        return pa.concat_arrays(parts) if parts else pa.array([], _TYPE)
+        parts = slices(pa.record_batch({"text": column}), "text", 1 << 19)
+        return pa.concat_arrays([_aligner(*shared.value).align(x.column(0).to_pylist()) for x in parts] or [_NOTHING])
 
     return align.asNondeterministic()(texts.cast("string"))
 
 
-def links(groups: Column) -> Column:
-    """The pairs of tokens that end together, the last two of each group, as structs of ``a`` and ``b``."""
-    return F.transform(groups, lambda x: F.struct(F.element_at(x["a"], -1).alias("a"), F.element_at(x["b"], -1).alias("b")))
+def id_lists(groups: Column) -> Column:
+    """The text form of groups as an array of structs with the id lists ``a`` and ``b``."""
+    ids = lambda x, k: F.split(F.split(x, "[|]")[k], ",").cast("array<int>")
+    found = F.transform(F.split(groups, ";"), lambda x: F.struct(ids(x, 0).alias("a"), ids(x, 1).alias("b")))
+    return F.when(groups != "", found).otherwise(F.array().cast("array<struct<a: array<int>, b: array<int>>>"))
 
 
 def link_counts(found: DataFrame, column: str = "links") -> DataFrame:
@@ -148,8 +155,9 @@ class Lists:
         return self.values[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
 
 
-_IDS = pa.list_(pa.int32())
-_TYPE = pa.list_(pa.struct([("a", _IDS), ("b", _IDS)]))
+_LINK = pa.struct([("a", pa.int32()), ("b", pa.int32())])
+_TYPE = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(_LINK))])
+_NOTHING = pa.array([], _TYPE)
 
 
 @lru_cache(maxsize=2)
@@ -161,6 +169,8 @@ class Aligner:
     """Aligns texts by their stretches, of which it remembers a bounded number."""
 
     def __init__(self, vocabulary: str, model: bytes):
+        # Spark already runs a task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_str(vocabulary)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -171,8 +181,10 @@ class Aligner:
         self.a_sizes = np.zeros(1 + max(entries.values()), np.int64)
         for token, k in entries.items():
             self.a_sizes[k] = sum(x in letters for x in token)
-        self.b_bytes = [self._piece(k) for k in range(self.b.get_piece_size())]
-        self.b_sizes = np.array([len(x) for x in self.b_bytes])
+        pieces = [self._piece(k) for k in range(self.b.get_piece_size())]
+        self.b_sizes = np.array([len(x) for x in pieces])
+        self.b_starts = np.cumsum(self.b_sizes) - self.b_sizes
+        self.b_bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self.blank = self.b.piece_to_id("▁")
         self._forget()
 
@@ -183,57 +195,82 @@ class Aligner:
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
         self.letters = 0
-        # Ids of each stretch, how many of them each of its groups has, and whether B spells it.
-        self.ids, self.counts, self.spelt = (Lists(), Lists()), (Lists(), Lists()), np.zeros(0, bool)
-
-    def groups(self, texts: list[str | None]) -> pa.Array:
-        """The groups of each text, as an array of ``GROUPS``."""
+        # Of each stretch: its groups as text, their links, its numbers of tokens, and whether B spells it.
+        self.written: list[str] = []
+        self.links = Lists(), Lists()
+        self.counts = np.zeros((2, 0), np.int64)
+        self.spelt = np.zeros(0, bool)
+
+    def align(self, texts: list[str | None]) -> pa.Array:
+        """The alignment of each text, as an array of ``ALIGNMENT``."""
         if len(self.places) > STRETCHES_KEPT or self.letters > LETTERS_KEPT:
             self._forget()
         cut = [STRETCH.findall(" " + x) if x else [] for x in texts]
-        new = list(dict.fromkeys(x for x in chain.from_iterable(cut) if x not in self.places))
+        new = list({x: None for x in chain.from_iterable(cut) if x not in self.places})
+        new.sort(key=lambda x: x[-1].isspace())  # such a stretch ends a text, the others can be encoded in a row
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self._add(new)
-        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
-        text_of = np.repeat(np.arange(len(cut)), sizes)
-        spoilt = np.bincount(text_of[~self.spelt[places]], minlength=len(cut)) > 0
-        keep = ~spoilt[text_of]
-        places, text_of = places[keep], text_of[keep]
-        fields = []
-        for ids, counts in zip(self.ids, self.counts):
-            in_group, groups = counts.take(places)
-            fields.append(pa.ListArray.from_arrays(_bounds(in_group), pa.array(ids.take(places)[0])))
-        each = np.bincount(text_of, weights=groups, minlength=len(cut)).astype(np.int64)
-        return pa.ListArray.from_arrays(_bounds(each), pa.StructArray.from_arrays(fields, ["a", "b"]))
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            self._add(new[start : start + ENCODED_AT_ONCE])
+        bounds = np.cumsum([0, *map(len, cut)])
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(cut)), np.int64, int(bounds[-1]))
+        total = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
+        for k in np.flatnonzero(total(~self.spelt[places])).tolist():
+            cut[k] = []
+        keep = np.repeat([bool(x) for x in cut], np.diff(bounds))
+        places, bounds = places[keep], np.cumsum([0, *map(len, cut)])
+        listed = places.tolist()
+        groups = [";".join(map(self.written.__getitem__, listed[a:b])) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+        (a, sizes), (b, _) = (x.take(places) for x in self.links)
+        ends = np.concatenate(([0], np.cumsum(total(sizes))))
+        links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], fields=list(_LINK)))
+        counts = [pa.array(total(x[places])) for x in self.counts]
+        return pa.StructArray.from_arrays([*counts, pa.array(groups, pa.string()), links], fields=list(_TYPE))
 
     def _add(self, new: list[str]) -> None:
         """Encode and align stretches that are not known yet."""
-        if not new:
-            return
         self.letters += sum(map(len, new))
-        a = [x.ids for x in self.a.encode_batch_fast(new, add_special_tokens=False)]
         # B adds the blank with which every stretch begins, except to an empty text.
-        b = [x or [self.blank] for x in self.b.encode([x[1:] for x in new], num_threads=1)]
-        data = [x.encode() for x in new]
-        spelt = np.array([b"".join(map(self.b_bytes.__getitem__, ids)) == x for ids, x in zip(b, data)])
-        self.spelt = np.concatenate((self.spelt, spelt))
-        a, b = ([ids if ok else [] for ids, ok in zip(x, spelt.tolist())] for x in (a, b))
-        (a, a_of), (b, b_of) = _flat(a), _flat(b)
+        b, b_of = _flat([x or [self.blank] for x in self.b.encode([x[1:] for x in new], num_threads=1)])
+        given = [x.encode() for x in new]
+        lengths = np.fromiter(map(len, given), np.int64, len(given))
+        inner = sum(not x[-1].isspace() for x in new)
+        texts = ["".join(new[:inner]), *new[inner:]]
+        a = np.concatenate([np.array(x.ids, np.int64) for x in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        a_of = np.searchsorted(np.cumsum(lengths), np.cumsum(self.a_sizes[a]))
+        spelt = self._spelt(b, b_of, given, lengths)
+        a, a_of, b, b_of = a[spelt[a_of]], a_of[spelt[a_of]], b[spelt[b_of]], b_of[spelt[b_of]]
         # Ends of all tokens in the joined bytes of the stretches that are spelt; all of them end in both lists.
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        at_a, at_b = common_ends(a_ends, b_ends)
-        groups = np.bincount(a_of[at_a], minlength=len(new))
-        for k, (ids, of, at) in enumerate(((a, a_of, at_a), (b, b_of, at_b))):
-            self.ids[k].add(ids, np.bincount(of, minlength=len(new)))
-            self.counts[k].add(np.diff(at, prepend=-1), groups)
+        at_a, at_b = common_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        self.links[0].add(a[at_a], np.bincount(a_of[at_a], minlength=len(new)))
+        self.links[1].add(b[at_b], np.bincount(a_of[at_a], minlength=len(new)))
+        self.counts = np.hstack((self.counts, [np.bincount(x, minlength=len(new)) for x in (a_of, b_of)]))
+        self.spelt = np.concatenate((self.spelt, spelt))
+        self.written += self._written(a, at_a, b, at_b, a_of, len(new))
+
+    def _spelt(self, b: np.ndarray, of: np.ndarray, given: list[bytes], lengths: np.ndarray) -> np.ndarray:
+        """Whether the tokens of B have the same bytes as the stretch."""
+        sizes = self.b_sizes[b]
+        ends = np.cumsum(sizes)
+        found = self.b_bytes[np.repeat(self.b_starts[b] - ends + sizes, sizes) + np.arange(int(sizes.sum()))]
+        same = np.bincount(of, weights=sizes, minlength=len(given)) == lengths
+        if same.all() and found.tobytes() == b"".join(given):
+            return same
+        bounds = np.concatenate(([0], ends))[np.searchsorted(of, np.arange(len(given) + 1))].tolist()
+        return np.array([found[x:y].tobytes() == z for x, y, z in zip(bounds, bounds[1:], given)])
+
+    @staticmethod
+    def _written(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray, a_of: np.ndarray, count: int) -> list[str]:
+        """The groups of each stretch as text; ``at_a`` and ``at_b`` are the last tokens of the groups."""
+        last = a_of[at_a].tolist()
+        a, b, found, x, y = list(map(str, a.tolist())), list(map(str, b.tolist())), [""] * count, 0, 0
+        for k, i, j in zip(last, (at_a + 1).tolist(), (at_b + 1).tolist()):
+            group = f"{a[x] if i - x == 1 else ','.join(a[x:i])}|{b[y] if j - y == 1 else ','.join(b[y:j])}"
+            found[k] = f"{found[k]};{group}" if found[k] else group
+            x, y = i, j
+        return found
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All numbers in a row, and the list each comes from."""
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))
     return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), np.repeat(np.arange(len(lists)), sizes)
-
-
-def _bounds(sizes: Iterable[int]) -> pa.Array:
-    return pa.array(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), pa.int32())

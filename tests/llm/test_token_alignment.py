@@ -56,12 +56,13 @@ def test_groups_counts_and_scores(spark, plain):
     texts = ["".join(rng.choices(PARTS, k=rng.randrange(12))) for _ in range(1500)]
     texts += [None, "", " ", "a ", "holds ▁ itself", "word " * 20_000, "unbroken" * 2_000]
     rows = spark.createDataFrame([(k, x, "clash") for k, x in enumerate(texts)], "id long, text string, groups string")
-    found = rows.select("id", token_alignment.aligned(F.col("text"), *files(), spark).alias("found")).select(
-        "id", "found", token_alignment.links(F.col("found")).alias("links")
-    ).cache()
+    found = rows.select("id", token_alignment.aligned(F.col("text"), *files(), spark).alias("x")).select("id", "x.*").cache()
     expected = {k: plain(x) for k, x in enumerate(texts)}
-    got = {r.id: [(x.a, x.b) for x in r.found] for r in found.collect()}
-    assert got == expected
+    listed = found.withColumn("groups", token_alignment.id_lists(F.col("groups"))).collect()
+    assert {r.id: [(x.a, x.b) for x in r.groups] for r in listed} == expected
+    assert {r.id: (r.n_a, r.n_b) for r in listed} == {
+        k: (sum(len(a) for a, _ in x), sum(len(b) for _, b in x)) for k, x in expected.items()
+    }
     assert sum(map(bool, expected.values())) > 1000
 
     linked = {k: [(a[-1], b[-1]) for a, b in x] for k, x in expected.items()}
@@ -79,7 +80,8 @@ def test_groups_counts_and_scores(spark, plain):
 
 def test_nothing_to_align(spark):
     rows = spark.createDataFrame([(None,), ("",)], "text string")
-    found = rows.select(token_alignment.links(token_alignment.aligned(F.col("text"), *files(), spark)).alias("links"))
+    found = rows.select(token_alignment.aligned(F.col("text"), *files(), spark).alias("x")).select("x.*")
+    assert [r.n_a for r in found.collect()] == [0, 0]
     counts = token_alignment.link_counts(found)
     assert counts.count() == 0
     assert [tuple(r) for r in found.select(token_alignment.scored(F.col("links"), counts).alias("x")).select("x.*").collect()] == [(0, 0)] * 2

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,18 +15,25 @@ BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000  # rows that go to Python at once; with whole texts Spark's default takes ten times the memory
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send few rows to Python at once in the jobs that run inside."""
+    before = spark.conf.get(BATCH)
+    spark.conf.set(BATCH, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the cluster's shared checkpoint folder."""
     spark: SparkSession = df.sparkSession
     root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    before = spark.conf.get(BATCH)
-    spark.conf.set(BATCH, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
-    try:
+    with small_batches(spark):
         return df.checkpoint()
-    finally:
-        spark.conf.set(BATCH, before)
 
 
 def components(links: DataFrame) -> DataFrame:

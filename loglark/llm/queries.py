@@ -26,6 +26,7 @@ from loglark.llm import (
     token_alignment,
     url_filter,
 )
+from loglark.llm.links import small_batches, stored
 from loglark.session import run_folder
 from loglark.sources.tables import read_input
 
@@ -147,10 +148,10 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     )
     # The links are read twice, to count them in all documents and to score each document by these counts.
     path = f"{run_folder(spark, 'token-links')}/links"
-    found.write.parquet(path)
+    with small_batches(spark):
+        found.write.parquet(path)
     found = spark.read.parquet(path)
     score = token_alignment.scored(F.col("links"), token_alignment.link_counts(found))
     links = F.size("links").cast("long")  # one for each group
-    return found.select("doc_id", "n_a", "n_b", links.alias("n_groups"), links.alias("n_links"), score.alias("score"), "groups_sha256").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "score.*", "groups_sha256"
-    )
+    scored = stored(found.select("*", links.alias("n_links"), score.alias("score")).drop("links"))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "score.*", "groups_sha256")

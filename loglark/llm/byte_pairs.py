@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.llm.tokens import TokenTable
-from loglark.llm.words import slices
+from loglark.llm.words import give_back, slices
 
 NEVER = np.iinfo(np.int64).max
 
@@ -49,8 +49,13 @@ def encoded(texts: Column, vocabulary: str, spark: SparkSession) -> Column:
     shared = _shared(spark, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(column: pa.Array) -> pa.Array:
-        return _per_slice(column, _coder(shared.value).encode)
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(shared.value)
+        for column in columns:
+            yield _per_slice(column, coder.encode)
+        coder.words.forget()
+        coder.table.forget()
+        give_back()
 
     # Else Spark may encode once for each use of the column.
     return encode.asNondeterministic()(texts.cast("string"))

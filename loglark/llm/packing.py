@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from loglark.llm.byte_pairs import byte_letters
 from loglark.llm.links import stored
 from loglark.llm.tokens import TokenTable
-from loglark.llm.words import slices
+from loglark.llm.words import give_back, slices
 
 WORDS_KEPT = 150_000  # encoded words that a task remembers
 PARTS_KEPT = 30_000  # encoded parts of words; a part takes several times the memory of a word
@@ -116,6 +116,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end
             rank, *columns = (pa.array(x, pa.int64()) for x in zip(*rows))
             names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.record_batch([part.column("id").take(rank), *columns], names=names)
+    del table
+    give_back()
 
 
 def _words(text: str) -> list[str]:

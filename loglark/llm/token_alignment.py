@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loglark.llm.byte_pairs import byte_letters
-from loglark.llm.words import slices
+from loglark.llm.words import give_back, slices
 
 ALIGNMENT = "struct<n_a: long, n_b: long, groups: string, links: array<struct<a: int, b: int>>>"
 STRETCHES_KEPT = 150_000  # per Python worker
@@ -55,9 +56,13 @@ def aligned(texts: Column, vocabulary_a: str, model_b: str, spark: SparkSession)
         shared = spark.sparkContext.broadcast((a.read(), b.read()))
 
     @F.arrow_udf(ALIGNMENT)
-    def align(column: pa.Array) -> pa.Array:
-        parts = slices(pa.record_batch({"text": column}), "text", 1 << 19)
-        return pa.concat_arrays([_aligner(*shared.value).align(x.column(0).to_pylist()) for x in parts] or [_NOTHING])
+    def align(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = _aligner(*shared.value)
+        for column in columns:
+            parts = slices(pa.record_batch({"text": column}), "text", 1 << 19)
+            yield pa.concat_arrays([aligner.align(x.column(0).to_pylist()) for x in parts] or [_NOTHING])
+        aligner.forget()
+        give_back()
 
     return align.asNondeterministic()(texts.cast("string"))
 
@@ -186,13 +191,13 @@ class Aligner:
         self.b_starts = np.cumsum(self.b_sizes) - self.b_sizes
         self.b_bytes = np.frombuffer(b"".join(pieces), np.uint8)
         self.blank = self.b.piece_to_id("▁")
-        self._forget()
+        self.forget()
 
     def _piece(self, k: int) -> bytes:
         piece = self.b.id_to_piece(k)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.letters = 0
         # Of each stretch: its groups as text, their links, its numbers of tokens, and whether B spells it.
@@ -204,7 +209,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> pa.Array:
         """The alignment of each text, as an array of ``ALIGNMENT``."""
         if len(self.places) > STRETCHES_KEPT or self.letters > LETTERS_KEPT:
-            self._forget()
+            self.forget()
         cut = [STRETCH.findall(" " + x) if x else [] for x in texts]
         new = list({x: None for x in chain.from_iterable(cut) if x not in self.places})
         new.sort(key=lambda x: x[-1].isspace())  # such a stretch ends a text, the others can be encoded in a row

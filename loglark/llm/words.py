@@ -7,6 +7,8 @@ so the cost per text is a few array operations, not a Python loop over words.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +41,14 @@ def constants(count: int, seed: int) -> np.ndarray:
     return mix(steps * np.uint64(0x9E3779B97F4A7C15))
 
 
+def give_back() -> None:
+    """Return free memory to the system. Spark keeps a Python worker after its task, and so what the worker holds."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only in glibc
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice holds about ``most`` bytes of text, one row at least."""
     if not batch.num_rows:

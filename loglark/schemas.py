@@ -20,6 +20,10 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 # Raw layer: one JSON event document per row.
 RAW_DOCUMENTS = _schema(("raw_log", StringType()))
 
+# The same as stored: loads of line files keep each line with its file, and
+# lines that hold no document are marked instead of being written elsewhere.
+STORED_DOCUMENTS = _schema(*[(f.name, f.dataType) for f in RAW_DOCUMENTS], ("file_name", StringType()), ("rejected", BooleanType()))
+
 # Raw layer rebuilt without repeats: each distinct text and its copy count.
 DEDUPED_DOCUMENTS = _schema(("raw_log", StringType()), ("copies", LongType()))
 

@@ -12,6 +12,9 @@ small files are handled as rows of one DataFrame, in parallel.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +108,28 @@ def read_stage(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     return files.where(F.col("file_name").startswith(prefix)) if prefix else files
 
 
+def is_object(line: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    # Inside an array, text after the object makes the whole invalid instead of being ignored.
+    objects = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>")
+    return F.coalesce((F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The lines of the named files under ``folder``: ``file_name`` and ``line``.
+
+    Only LF and CRLF end a line, and neither belongs to it. A large file is
+    read by many tasks, each taking the lines that begin in its part.
+    """
+    root = qualified(spark, folder)
+    paths = [f"{root}/{re.sub(r'([][{}*?\\])', r'\\\1', name)}" for name in names]  # else a name may be taken for a pattern
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    return lines.select(
+        _relative(decoded_path(F.col("_metadata.file_path")), root).alias("file_name"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
 def scan_json(files: DataFrame, prefix: str = "") -> DataFrame:
     """Query landed files in place: ``file_name, position, record`` for each
     record of each parseable file whose name starts with ``prefix``."""

@@ -175,10 +175,14 @@ class BatchTable:
                 ids.append(int(match.group(1)))
         return sorted(ids)
 
-    def write_batch(self, df: DataFrame, batch: int, files: int | None = None) -> None:
+    def write_batch(self, df: DataFrame, batch: int, files: int | None = None, as_read: bool = False) -> None:
+        """Write ``batch``, in ``files`` files or in files of a suitable size; with
+        ``as_read`` each task writes what it has read, which saves a shuffle when
+        tasks are of even size already."""
         out = df.select(*self.schema.fieldNames())
-        # Either way the rows are made in parallel and only then gathered.
-        out = out.hint("rebalance") if files is None else out.repartition(files)
+        if not as_read:
+            # Either way the rows are made in parallel and only then gathered.
+            out = out.hint("rebalance") if files is None else out.repartition(files)
         out.write.mode("errorifexists").parquet(f"{self.root}/load_batch={batch}")
 
     def full_schema(self) -> StructType:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -56,6 +57,22 @@ ENRICHED = _schema(
     ("tod_name", StringType()),
 )
 
+# Geolocation ranges: inclusive bounds, the /16 block of the start, and a place.
+IP_RANGES = _schema(
+    ("start_ip_int", LongType()),
+    ("end_ip_int", LongType()),
+    ("join_key", LongType()),
+    ("start_ip", StringType()),
+    ("end_ip", StringType()),
+    ("city", StringType()),
+    ("region", StringType()),
+    ("country", StringType()),
+    ("postal", StringType()),
+    ("lat", DoubleType()),
+    ("lng", DoubleType()),
+    ("timezone", StringType()),
+)
+
 # Identity of an event: the insert-only merge key.
 EVENT_KEY = ("gamer_name", "game_event_name", "game_event_utc")
 

@@ -5,6 +5,8 @@ numbered versions (``version=N``). Appends add files to the current version.
 Replace, truncate and delete write the next version and leave the earlier
 one readable until the new one is committed; nothing is ever removed. The
 current version is the highest one whose write finished (has ``_SUCCESS``).
+A version that changes some partitions only holds just these, with a list of
+their values; the others are read where they are.
 A table may continue a read-only table (``base``) that appends never copy.
 One writer per table is assumed; on object stores the switch to a new version
 is a listing, not an atomic rename.
@@ -17,11 +19,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+# Folder in a version that lists the partitions it replaces; readers of the version skip the name.
+_REPLACED = "_replaced"
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -54,7 +60,7 @@ class Table:
     table this one continues): until the first replace, truncate or delete,
     the table reads as ``base`` plus the rows appended here, so appending
     never copies the base. Version 1 holds the appends on top of the base;
-    later versions hold the whole table.
+    later versions hold the whole table, or the partitions they changed.
     """
 
     def __init__(
@@ -98,6 +104,27 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._version_path(version))
 
+    def _layers(self) -> list[tuple[int, list | None]]:
+        """Versions that hold current rows, newest first, each with the partition
+        values whose earlier rows it replaces (None: it replaces them all)."""
+        found = []
+        for version in self._versions():
+            path = self._version_path(version)
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                continue
+            partial = path_exists(self.spark, f"{path}/{_REPLACED}/_SUCCESS")
+            values = [row[0] for row in self.spark.read.parquet(f"{path}/{_REPLACED}").collect()] if partial else None
+            found.append((version, values))
+            if values is None and version > 1:
+                break
+        return found
+
+    def _outside(self, values: list) -> Column:
+        """Whether a row's partition value is none of ``values``, which may hold None."""
+        value = F.col(self.partition_by[0])
+        listed = F.coalesce(value.isin([v for v in values if v is not None]), F.lit(False))
+        return ~(listed | value.isNull()) if None in values else ~listed
+
     # -- reads ------------------------------------------------------------
     def read(self, where: Column | None = None, base_where: Column | None = None) -> DataFrame:
         """Rows of the current version (an empty frame before the first write).
@@ -105,19 +132,23 @@ class Table:
         ``where`` may only use partition columns; it prunes partitions.
         ``base_where`` filters the base rows, which have no partition columns.
         """
-        version = self.current_version()
-        if version is None:
-            own = self.spark.createDataFrame([], self.schema)
-        else:
+        parts, replaced, layers = [], [], self._layers()
+        for version, values in layers:
             df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
             # An emptied partitioned version has no partition folders to filter on.
-            if where is not None and all(c in df.columns for c in self.partition_by):
-                df = df.where(where)
-            own = df.select(*self.schema.fieldNames())
-        if self.base is None or (version or 1) > 1:
-            return own
-        base = self.base if base_where is None else self.base.where(base_where)
-        return base.unionByName(own)
+            if all(c in df.columns for c in self.partition_by):
+                df = df if where is None else df.where(where)
+                df = df.where(self._outside(replaced)) if replaced else df
+            parts.append(df.select(*self.schema.fieldNames()))
+            replaced = replaced + (values or [])
+        if self.base is not None and not any(values is None and version > 1 for version, values in layers):
+            base = self.base if base_where is None else self.base.where(base_where)
+            if replaced:
+                base = self.derive(base).where(self._outside(replaced)).select(*self.schema.fieldNames())
+            parts.append(base)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return reduce(DataFrame.unionByName, reversed(parts))
 
     def count(self) -> int:
         return self.read().count()
@@ -134,14 +165,42 @@ class Table:
         version = max([1, *self._versions()])  # a killed write keeps its number
         self._write(self.derive(df), version + 1, "errorifexists")
 
+    def replace_partitions(self, df: DataFrame, values: Sequence) -> None:
+        """Make ``df`` the contents of the partitions with these ``values``, as a
+        new version. The files of all other partitions stay as they are. ``df``
+        must not hold rows of other partitions."""
+        (column,) = self.partition_by
+        version = max([1, *self._versions()]) + 1
+        kind = self.derive(self.spark.createDataFrame([], self.schema)).schema[column].dataType
+        listed = self.spark.createDataFrame([(v,) for v in values], StructType([StructField(column, kind)]))
+        listed.coalesce(1).write.parquet(f"{self._version_path(version)}/{_REPLACED}")
+        self._write(self.derive(df), version, "append")
+
+    def partitions_where(self, predicate: Column) -> list:
+        """The partition values of rows for which ``predicate`` is true."""
+        return [row[0] for row in self.derive(self.read()).where(predicate).select(*self.partition_by).distinct().collect()]
+
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The rows of the partitions with these values."""
+        inside = ~self._outside(list(values))
+        return self.derive(self.read(inside)).where(inside).select(*self.schema.fieldNames())
+
     def truncate(self) -> None:
         """Empty the table, keeping its schema."""
         self.replace(self.spark.createDataFrame([], self.schema))
 
     def delete_where(self, predicate: Column) -> None:
-        """Remove rows where ``predicate`` is true; rows where it is NULL stay."""
-        kept = self.read().where(~F.coalesce(predicate, F.lit(False)))
-        self.replace(kept)
+        """Remove rows where ``predicate`` is true; rows where it is NULL stay.
+
+        Of a partitioned table, only partitions that lose rows are written
+        again. If no row matches, nothing is written.
+        """
+        others = ~F.coalesce(predicate, F.lit(False))
+        if len(self.partition_by) == 1:
+            if values := self.partitions_where(predicate):
+                self.replace_partitions(self.read_partitions(values).where(others), values)
+        elif not self.read().where(predicate).isEmpty():
+            self.replace(self.read().where(others))
 
     def snapshot(self, root: str) -> Table:
         """Copy the current rows to a new table that later changes do not touch."""

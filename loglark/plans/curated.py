@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from loglark.operators import sessions as S
-from loglark.plans.common import ENRICHED_EVENTS_SQL, enriched_events, start
+from loglark.operators import visits as V
+from loglark.operators.views import document_fields
+from loglark.plans.common import ENRICHED_EVENTS_SQL, RAW_DOCUMENT_FIELDS_SQL, enriched_events, enriched_sql, start
+from loglark.plans.files import ALL_FEED_FIELDS_SQL, all_documents
 from loglark.schemas import _schema
+from loglark.session import configure
+from loglark.sources import tables
 from loglark.sources.tables import EnrichedTable
 from loglark.storage import Table
 
@@ -78,6 +83,20 @@ def gamer_retention_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return S.weekly_retention(enriched_events(spark, folder))
 
 
+def play_visits(spark: SparkSession, folder: str, pause_minutes: int = V.PAUSE_MINUTES) -> DataFrame:
+    """Every gamer's visits over both sources, told apart by pauses of more
+    than ``pause_minutes``, so that play without a login or logout counts too."""
+    return V.visits(document_fields(all_documents(spark, folder)), pause_minutes)
+
+
+def peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per country and local hour of day, the most gamers that had a session
+    open at the same time."""
+    configure(spark)
+    events = document_fields(tables.game_logs(spark, folder))
+    return V.peak_concurrency(V.located_sessions(events, tables.ip_ranges(spark, folder)))
+
+
 def event_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC date: gamers who logged in, then started a match, then ended a
     match that day (``logins``, ``match_starts``, ``match_ends``).
@@ -185,3 +204,37 @@ SELECT s0.d AS event_date, count(*) AS logins, count(s1.t1) AS match_starts, cou
 FROM s0 LEFT JOIN s1 ON s0.g = s1.g AND s0.d = s1.d LEFT JOIN s2 ON s0.g = s2.g AND s0.d = s2.d
 GROUP BY 1
 """
+
+PLAY_VISITS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_login, user_event, datetime_iso8601 AS t FROM ({ALL_FEED_FIELDS_SQL}) AS f
+           WHERE user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL),
+b AS (SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+      FROM e WINDOW w AS (PARTITION BY user_login ORDER BY t)),
+v AS (SELECT *, sum(begins) OVER (PARTITION BY user_login ORDER BY t) AS visit FROM b)
+SELECT user_login, min(t) AS visit_start, max(t) AS visit_end, count(*) AS events,
+       date_sub('minute', min(t), max(t)) AS minutes,
+       coalesce(max(t) FILTER (WHERE user_event = 'logout') = max(t), false) AS logged_out
+FROM v GROUP BY user_login, visit
+"""
+
+# A session is open in each quarter of an hour it touches, and a peak begins when a session opens there.
+PEAK_CONCURRENCY_SQL = f"""
+WITH d AS (SELECT * FROM ({RAW_DOCUMENT_FIELDS_SQL}) AS r WHERE user_login IS NOT NULL AND datetime_iso8601 IS NOT NULL),
+m AS (SELECT user_login, datetime_iso8601 AS t, bool_or(user_event = 'login') AS opens, bool_or(user_event = 'logout') AS closes
+      FROM d WHERE user_event IN ('login', 'logout') GROUP BY 1, 2),
+s AS (SELECT user_login, t AS opened, opens, lead(t) OVER w AS closed, lead(closes) OVER w AS ends
+      FROM m WINDOW w AS (PARTITION BY user_login ORDER BY t)),
+p AS (SELECT DISTINCT gamer_name, game_event_utc, country, gamer_ltz_name
+      FROM ({enriched_sql("SELECT * FROM d WHERE user_event = 'login' AND ip_address IS NOT NULL")}) AS e),
+q AS (SELECT user_login, country, opened, closed, gamer_ltz_name,
+             unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, opened), closed - INTERVAL 1 MICROSECOND, INTERVAL 15 MINUTE)) AS quarter
+      FROM s JOIN p ON user_login = gamer_name AND opened = game_event_utc WHERE opens AND ends),
+h AS (SELECT DISTINCT user_login, country, quarter, CAST(hour(timezone(gamer_ltz_name, timezone('UTC', quarter))) AS INTEGER) AS local_hour,
+             greatest(opened, quarter) AS a, least(closed, quarter + INTERVAL 15 MINUTE) AS b FROM q),
+n AS (SELECT x.country, x.local_hour, x.quarter, x.a, count(DISTINCT y.user_login) AS n
+      FROM (SELECT DISTINCT country, local_hour, quarter, a FROM h) AS x
+      JOIN h AS y ON x.country IS NOT DISTINCT FROM y.country AND x.local_hour = y.local_hour AND x.quarter = y.quarter
+                 AND y.a <= x.a AND x.a < y.b
+      GROUP BY 1, 2, 3, 4)
+SELECT country, local_hour, max(n) AS peak_gamers FROM n GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglark.operators.deliveries import field_inventory, undelivered
 from loglark.operators.enrich import enrich_logs
 from loglark.operators.merge import merge_insert_only
 from loglark.operators.views import document_fields, raw_logs_view
@@ -164,6 +165,19 @@ def late_event_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def undelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Record numbers that landed files should have delivered but did not, so
+    that they can be requested again."""
+    configure(spark)
+    return undelivered(tables.log_files(spark, folder))
+
+
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which keys the documents of both sources carry, with which type and
+    since when, so that a changed feed is noticed before rows go missing."""
+    return field_inventory(all_documents(spark, folder))
+
+
 def approx_daily_active_gamers(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
     """Per UTC day: exact event count and an HLL sketch estimate of distinct
     gamers over both feeds. Sketches combine map-side, so the cost does not
@@ -240,7 +254,7 @@ SELECT file_name, position, problem IS NULL AS ok, problem FROM (
         FROM ({LANDED_RECORDS_SQL}) AS r) AS x) AS y
 """
 
-_ALL_FIELDS_SQL = f"""
+ALL_FEED_FIELDS_SQL = f"""
 SELECT source, raw_log,
        json_extract_string(raw_log, '$.user_login') AS user_login,
        json_extract_string(raw_log, '$.user_event') AS user_event,
@@ -251,7 +265,7 @@ FROM ({ALL_FEED_DOCUMENTS_SQL}) AS a
 DUPLICATE_EVENTS_REPORT_SQL = f"""
 SELECT user_login, user_event, datetime_iso8601, count(*) AS copies,
        count(DISTINCT raw_log) AS distinct_texts, count(DISTINCT source) AS sources
-FROM ({_ALL_FIELDS_SQL}) AS f
+FROM ({ALL_FEED_FIELDS_SQL}) AS f
 WHERE user_login IS NOT NULL AND user_event IS NOT NULL AND datetime_iso8601 IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) > 1
 """
@@ -299,3 +313,26 @@ SELECT layer, CAST(n AS BIGINT) AS rows, CAST(lag(n) OVER (ORDER BY step) AS BIG
                   WHEN 'view' THEN n <= lag(n) OVER (ORDER BY step) ELSE true END AS ok
 FROM counts
 """
+
+UNDELIVERED_RECORDS_SQL = f"""
+WITH n AS (
+  SELECT TRY_CAST(regexp_extract(file_name, 'logs_([0-9]+)_([0-9]+)_[0-9]+_[0-9]+_[0-9]+\\.json$', 1) AS BIGINT) AS a,
+         TRY_CAST(regexp_extract(file_name, 'logs_([0-9]+)_([0-9]+)_[0-9]+_[0-9]+_[0-9]+\\.json$', 2) AS BIGINT) AS b,
+         CASE WHEN NOT parsed THEN 0 WHEN is_array THEN json_array_length(body) ELSE len(lines) END AS records
+  FROM ({LANDED_FILES_SQL}) AS f),
+p AS (SELECT a, b, max(records) AS received FROM n WHERE a <= b GROUP BY 1, 2),
+g AS (SELECT max(b) OVER (ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 AS lo, a - 1 AS hi FROM p)
+SELECT a AS first_record, b AS last_record, 'incomplete' AS problem, b - a + 1 AS promised, CAST(received AS BIGINT) AS received
+FROM p WHERE received < b - a + 1
+UNION ALL SELECT lo, hi, 'no_file', hi - lo + 1, 0 FROM g WHERE lo <= hi
+"""
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH d AS (SELECT source, raw_log, datetime_iso8601 AS t FROM ({ALL_FEED_FIELDS_SQL}) AS a WHERE json_type(raw_log) = 'OBJECT'),
+k AS (SELECT source, t, e.key AS field, e.type AS type FROM d, json_each(d.raw_log) AS e)
+SELECT source, field,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS docs, min(t) AS first_event, max(t) AS last_event
+FROM k GROUP BY 1, 2, 3
+"""

@@ -14,10 +14,14 @@ DEFAULT_FRAGMENT = "case when game_session_length < 10"
 
 
 def run_history_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``run_overview`` of the warehouse's run history."""
+    configure(spark)
+    return run_overview(tables.task_history(spark, folder))
+
+
+def run_overview(runs: DataFrame) -> DataFrame:
     """Per task name as stored: runs, whether it ever ran, whether a
     scheduled run succeeded, the last success and the failures."""
-    configure(spark)
-    runs = tables.task_history(spark, folder)
     ok = F.col("state") == "SUCCEEDED"
     return runs.groupBy("task_name").agg(
         F.count(F.lit(1)).alias("runs"),

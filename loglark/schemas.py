@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -95,6 +96,22 @@ RUN_LOG = _schema(
     ("rows_written", LongType()),
 )
 
+# Runs of scheduled steps, as the warehouse keeps them.
+TASK_HISTORY = _schema(
+    ("run_id", LongType()),
+    ("query_id", StringType()),
+    ("task_name", StringType()),
+    ("database_name", StringType()),
+    ("schema_name", StringType()),
+    ("state", StringType()),
+    ("scheduled_from", StringType()),
+    ("scheduled_time", TimestampType()),
+    ("query_start_time", TimestampType()),
+    ("completed_time", TimestampType()),
+    ("error_message", StringType()),
+    ("attempt_number", IntegerType()),
+)
+
 # One row per data-quality check.
 CHECK_RESULT = _schema(
     ("step", StringType()),

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # JSON allows repeated keys; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

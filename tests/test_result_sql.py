@@ -59,6 +59,12 @@ CASES = [
     ("probe_event_roundtrip", tables.probe_event_roundtrip, tables.PROBE_EVENT_ROUNDTRIP_SQL),
     ("gamer_retention_weeks", curated.gamer_retention_weeks, curated.GAMER_RETENTION_WEEKS_SQL),
     ("event_funnel", curated.event_funnel, curated.EVENT_FUNNEL_SQL),
+    ("rebuild_ip_ranges", tables.rebuild_ip_ranges, tables.REBUILD_IP_RANGES_SQL),
+    ("refresh_stale_places", tables.refresh_stale_places, tables.REFRESH_STALE_PLACES_SQL),
+    ("play_visits", curated.play_visits, curated.PLAY_VISITS_SQL),
+    ("peak_concurrency", curated.peak_concurrency, curated.PEAK_CONCURRENCY_SQL),
+    ("undelivered_records", files.undelivered_records, files.UNDELIVERED_RECORDS_SQL),
+    ("feed_schema_drift", files.feed_schema_drift, files.FEED_SCHEMA_DRIFT_SQL),
 ]
 
 

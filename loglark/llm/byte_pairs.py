@@ -28,6 +28,8 @@ from loglark.llm.tokens import TokenTable
 from loglark.llm.words import give_back, slices
 
 NEVER = np.iinfo(np.int64).max
+NO_RULE = (NEVER, -1)
+SHORT = 40  # bytes
 
 # White space as Unicode defines it; Python's own class has four more control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -217,6 +219,8 @@ class BytePairCoder:
     def merged(self, data: bytes) -> list[int]:
         """Exact encoding of one word: the first rule that applies anywhere goes first, from the left."""
         ids = [self.single[x] for x in data]
+        if len(ids) <= SHORT:
+            return self._merged_short(ids)
         after = list(range(1, len(ids) + 1))
         before = list(range(-1, len(ids) - 1))
         queue = [(*self.merges[pair], k, pair) for k, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
@@ -239,6 +243,20 @@ class BytePairCoder:
                         heapq.heappush(queue, (rank, at, new, pair))
         return [x for x in ids if x >= 0]
 
+    def _merged_short(self, ids: list[int]) -> list[int]:
+        """The same for a short word, where looking at all pairs again is quicker than a queue."""
+        rule = self.merges.get
+        rules = [rule(pair, NO_RULE) for pair in zip(ids, ids[1:])]
+        while rules and (first := min(rules)) is not NO_RULE:
+            k = rules.index(first)
+            ids[k : k + 2] = [first[1]]
+            del rules[k]
+            if k < len(rules):
+                rules[k] = rule((ids[k], ids[k + 1]), NO_RULE)
+            if k:
+                rules[k - 1] = rule((ids[k - 1], ids[k]), NO_RULE)
+        return ids
+
     def decode(self, column: pa.Array) -> pa.Array:
         column = column.fill_null([]) if column.null_count else column
         ids = column.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)

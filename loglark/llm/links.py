@@ -16,10 +16,10 @@ BATCH_ROWS = 1000  # rows that go to Python at once; with whole texts Spark's de
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
     """Send few rows to Python at once in the jobs that run inside."""
     before = spark.conf.get(BATCH)
-    spark.conf.set(BATCH, min(BATCH_ROWS, int(before)) if int(before) > 0 else BATCH_ROWS)
+    spark.conf.set(BATCH, min(rows, int(before)) if int(before) > 0 else rows)
     try:
         yield
     finally:

@@ -148,7 +148,7 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     )
     # The links are read twice, to count them in all documents and to score each document by these counts.
     path = f"{run_folder(spark, 'token-links')}/links"
-    with small_batches(spark):
+    with small_batches(spark, 250):  # an alignment takes several times the room of its text
         found.write.parquet(path)
     found = spark.read.parquet(path)
     score = token_alignment.scored(F.col("links"), token_alignment.link_counts(found))

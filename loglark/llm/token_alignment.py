@@ -30,8 +30,8 @@ from loglark.llm.byte_pairs import byte_letters
 from loglark.llm.words import give_back, slices
 
 ALIGNMENT = "struct<n_a: long, n_b: long, groups: string, links: array<struct<a: int, b: int>>>"
-STRETCHES_KEPT = 150_000  # per Python worker
-LETTERS_KEPT = 10_000_000  # in these stretches
+STRETCHES_KEPT = 100_000  # per Python worker
+LETTERS_KEPT = 5_000_000  # in these stretches
 ENCODED_AT_ONCE = 10_000  # stretches; the library takes about 1 KB for each
 
 # Neither tokenizer has a token that goes on over a blank after another letter,

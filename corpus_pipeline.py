@@ -66,6 +66,9 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _counted(docs: DataFrame) -> DataFrame:
+    """``n_chars``, if the documents have it, for their present texts."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -26,7 +26,7 @@ from loglark.llm.links import stored
 from loglark.llm.tokens import TokenTable
 from loglark.llm.words import give_back, slices
 
-WORDS_KEPT = 150_000  # encoded words that a task remembers
+WORDS_KEPT = 300_000  # encoded words that a task remembers
 PARTS_KEPT = 30_000  # encoded parts of words; a part takes several times the memory of a word
 CLASS_WIDTH = 8  # tokens; remainders are planned as if rounded up to a multiple of this
 

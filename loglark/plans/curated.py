@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
+from loglark.operators import audience as A
 from loglark.operators import sessions as S
 from loglark.operators import visits as V
 from loglark.operators.views import document_fields
@@ -238,3 +239,45 @@ n AS (SELECT x.country, x.local_hour, x.quarter, x.a, count(DISTINCT y.user_logi
       GROUP BY 1, 2, 3, 4)
 SELECT country, local_hour, max(n) AS peak_gamers FROM n GROUP BY 1, 2
 """
+
+
+def shared_audience_report(spark: SparkSession, folder: str, fewest: int = 10) -> DataFrame:
+    """Monthly audience figures for partners: as local as possible, but no row
+    describes fewer than ``fewest`` gamers.
+
+    Places with too few gamers are added up by region, then by country, then
+    worldwide. What is still too small then is left out."""
+    root = start(spark, "shared_audience_report")
+    audience, report = A.monthly_audience(enriched_events(spark, folder)), None
+    for level in A.LEVELS:
+        path = f"{root}/curated/audience_before_{level}"
+        audience.write.parquet(path)  # read for the groups and for what remains
+        rows, audience = A.split_level(spark.read.parquet(path), level, fewest)
+        report = rows if report is None else report.union(rows)
+    return report
+
+
+SHARED_AUDIENCE_REPORT_SQL = f"""
+WITH input AS (
+    SELECT row_number() OVER () AS n, date_trunc('month', game_event_ltz)::DATE AS month, country, region, city, gamer_name
+    FROM (SELECT DISTINCT * FROM ({ENRICHED_EVENTS_SQL}) WHERE gamer_name IS NOT NULL)),
+cities AS (
+    SELECT month, country, region, city, count(*) AS events, count(DISTINCT gamer_name) AS gamers, list(n) AS members
+    FROM input WHERE country IS NOT NULL AND region IS NOT NULL AND city IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT gamer_name) >= 10),
+after_cities AS (SELECT * FROM input WHERE n NOT IN (SELECT unnest(members) FROM cities)),
+regions AS (
+    SELECT month, country, region, count(*) AS events, count(DISTINCT gamer_name) AS gamers, list(n) AS members
+    FROM after_cities WHERE country IS NOT NULL AND region IS NOT NULL
+    GROUP BY ALL HAVING count(DISTINCT gamer_name) >= 10),
+after_regions AS (SELECT * FROM after_cities WHERE n NOT IN (SELECT unnest(members) FROM regions)),
+countries AS (
+    SELECT month, country, count(*) AS events, count(DISTINCT gamer_name) AS gamers, list(n) AS members
+    FROM after_regions WHERE country IS NOT NULL GROUP BY ALL HAVING count(DISTINCT gamer_name) >= 10),
+after_countries AS (SELECT * FROM after_regions WHERE n NOT IN (SELECT unnest(members) FROM countries))
+SELECT month, 'city' AS level, country, region, city, events, gamers FROM cities
+UNION ALL SELECT month, 'region', country, region, NULL, events, gamers FROM regions
+UNION ALL SELECT month, 'country', country, NULL, NULL, events, gamers FROM countries
+UNION ALL SELECT month, 'world', NULL, NULL, NULL, count(*), count(DISTINCT gamer_name)
+FROM after_countries GROUP BY month HAVING count(DISTINCT gamer_name) >= 10
+"""

@@ -63,6 +63,7 @@ CASES = [
     ("refresh_stale_places", tables.refresh_stale_places, tables.REFRESH_STALE_PLACES_SQL),
     ("play_visits", curated.play_visits, curated.PLAY_VISITS_SQL),
     ("peak_concurrency", curated.peak_concurrency, curated.PEAK_CONCURRENCY_SQL),
+    ("shared_audience_report", curated.shared_audience_report, curated.SHARED_AUDIENCE_REPORT_SQL),
     ("undelivered_records", files.undelivered_records, files.UNDELIVERED_RECORDS_SQL),
     ("feed_schema_drift", files.feed_schema_drift, files.FEED_SCHEMA_DRIFT_SQL),
 ]

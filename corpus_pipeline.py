@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglark.llm import language, near_duplicates, packing, queries, repeated_lines, secret_scan
-from loglark.llm.links import stored
+from loglark.operators.links import stored
 from loglark.session import run_folder
 
 MOST_BROADCAST = 1_000_000  # ids, about 16 MB

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from loglark.session import shared_root
 
-
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000  # rows that go to Python at once; with whole texts Spark's default takes ten times the memory
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from loglark.operators import audience as A
+from loglark.operators import handles as H
 from loglark.operators import sessions as S
 from loglark.operators import visits as V
 from loglark.operators.views import document_fields
@@ -257,6 +258,15 @@ def shared_audience_report(spark: SparkSession, folder: str, fewest: int = 10) -
     return report
 
 
+def linked_handles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of handles connected through shared addresses, over all event
+    documents and the stored enriched table, to find players with several
+    accounts."""
+    documents = document_fields(all_documents(spark, folder)).select("user_login", "ip_address")
+    stored = tables.logs_enhanced_base(spark, folder).select("gamer_name", "ip_address")
+    return H.linked_handles(documents.union(stored))
+
+
 SHARED_AUDIENCE_REPORT_SQL = f"""
 WITH input AS (
     SELECT row_number() OVER () AS n, date_trunc('month', game_event_ltz)::DATE AS month, country, region, city, gamer_name

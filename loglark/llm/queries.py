@@ -26,7 +26,7 @@ from loglark.llm import (
     token_alignment,
     url_filter,
 )
-from loglark.llm.links import small_batches, stored
+from loglark.operators.links import small_batches, stored
 from loglark.session import run_folder
 from loglark.sources.tables import read_input
 

@@ -30,6 +30,15 @@ def test_named_files_load_once(spark):
     assert store.documents().count() == 4
 
 
+def test_names_in_the_load_log_are_not_broadcast(spark):
+    store = RawStore.at(spark, run_folder(spark, "test_log") + "/raw")
+    files = _files(spark)
+    load_new_files(files.where("file_name < 'c'"), store)
+    unseen = store._log.unseen(files)
+    assert "Broadcast" not in unseen._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.file_name for r in unseen.collect()) == ["c.json", "d.json", "e.json"]
+
+
 def test_new_files_rerun_adds_nothing(spark):
     store = RawStore.at(spark, run_folder(spark, "test_new") + "/raw")
     files = _files(spark)
